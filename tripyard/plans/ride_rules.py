@@ -100,6 +100,19 @@ SELECT ride_id, source_file, rule FROM (
 )
 """
 
+# A raw ride row passes every declared rule.
+RIDE_VALID_SQL = """
+      driver_name IS NOT NULL AND passenger_name IS NOT NULL AND pickup_city IS NOT NULL
+      AND dropoff_city IS NOT NULL AND fare_amount IS NOT NULL AND ride_distance_km IS NOT NULL
+      AND ride_status IS NOT NULL AND requested_at IS NOT NULL
+      AND length(driver_name) <= 100 AND length(passenger_name) <= 100
+      AND length(pickup_city) <= 100 AND length(dropoff_city) <= 100
+      AND length(ride_status) <= 50 AND coalesce(length(payment_method) <= 50, true)
+      AND fare_amount >= 0 AND ride_distance_km >= 0
+      AND ride_status IN ('no_show', 'completed', 'cancelled')
+      AND coalesce(rating BETWEEN 1.0 AND 5.0, true)
+"""
+
 # The loaded rides as a SQL common table expression over the raw table.
 LOADED_RIDES_CTE = """
 loaded_rides AS (
@@ -113,15 +126,7 @@ loaded_rides AS (
                ride_distance_km NULLS FIRST, ride_status NULLS FIRST, requested_at NULLS FIRST,
                completed_at NULLS FIRST, rating NULLS FIRST, payment_method NULLS FIRST) AS rn
     FROM rides
-    WHERE driver_name IS NOT NULL AND passenger_name IS NOT NULL AND pickup_city IS NOT NULL
-      AND dropoff_city IS NOT NULL AND fare_amount IS NOT NULL AND ride_distance_km IS NOT NULL
-      AND ride_status IS NOT NULL AND requested_at IS NOT NULL
-      AND length(driver_name) <= 100 AND length(passenger_name) <= 100
-      AND length(pickup_city) <= 100 AND length(dropoff_city) <= 100
-      AND length(ride_status) <= 50 AND coalesce(length(payment_method) <= 50, true)
-      AND fare_amount >= 0 AND ride_distance_km >= 0
-      AND ride_status IN ('no_show', 'completed', 'cancelled')
-      AND coalesce(rating BETWEEN 1.0 AND 5.0, true)
+    WHERE """ + RIDE_VALID_SQL + """
   ) WHERE rn = 1
 )
 """
