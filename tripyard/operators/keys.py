@@ -37,12 +37,15 @@ def max_key(existing: DataFrame, key_column: str) -> int:
     return int(row["m"]) if row["m"] is not None else 0
 
 
+ROWS_PER_KEY_BUCKET = 2_000_000
+
+
 def assign_surrogate_keys(
     new_rows: DataFrame,
     natural_keys: list[str],
     key_column: str,
     start_after: int = 0,
-    buckets: int = 64,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Give each row (distinct on ``natural_keys``) a unique bigint key above
     ``start_after``.
@@ -51,7 +54,10 @@ def assign_surrogate_keys(
     ``buckets`` value buckets, numbered by natural key inside each bucket,
     and bucket sizes are summed into offsets on a table of ``buckets`` rows.
     No step gathers all rows into one task, unlike a global ``row_number``.
+    Without ``buckets``, one bucket is used per two million new rows.
     """
+    if buckets is None:
+        buckets = max(16, -(-new_rows.count() // ROWS_PER_KEY_BUCKET))
     nk = [F.col(c) for c in natural_keys]
     hashed = new_rows.withColumn("_bucket", F.pmod(F.xxhash64(*nk), F.lit(buckets)).cast("int"))
     numbered = hashed.withColumn(
