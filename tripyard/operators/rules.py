@@ -57,8 +57,11 @@ def violations(df: DataFrame, id_columns: list, rules: list[Rule], rule_column:
 
 
 def split_valid(df: DataFrame, rules: list[Rule], reasons_column: str = "broken_rules"):
-    """(valid rows, rejected rows with the array of broken rule names)."""
-    flagged = df.withColumn(reasons_column, broken_rules(rules))
-    valid = flagged.where(F.size(reasons_column) == 0).drop(reasons_column)
-    rejected = flagged.where(F.size(reasons_column) > 0)
+    """(valid rows, rejected rows with the array of broken rule names).
+
+    The valid side is a plain conjunction of the tests, so its NOT NULL
+    parts reach the Parquet scan; only rejected rows build the name array."""
+    ok = passes_all(rules)
+    valid = df.where(ok)
+    rejected = df.where(~ok).withColumn(reasons_column, broken_rules(rules))
     return valid, rejected

@@ -37,6 +37,10 @@ VEHICLE_CATEGORIES = ["economy", "comfort", "xl", "luxury"]
 DISCOUNT_TYPES = ["percent", "flat"]
 
 
+def _d(text: str) -> F.Column:
+    return F.lit(text).cast("decimal(2,1)")
+
+
 def trip_rules() -> list[Rule]:
     c = F.col
     return [
@@ -46,8 +50,8 @@ def trip_rules() -> list[Rule]:
         Rule("surge_multiplier_check", c("surge_multiplier") >= 1),
         Rule("distance_km_check", c("distance_km") >= 0),
         one_of("status", TRIP_STATUSES, "status_check"),
-        Rule("driver_rating_check", c("driver_rating").between(1.0, 5.0)),
-        Rule("passenger_rating_check", c("passenger_rating").between(1.0, 5.0)),
+        Rule("driver_rating_check", c("driver_rating").between(_d("1.0"), _d("5.0"))),
+        Rule("passenger_rating_check", c("passenger_rating").between(_d("1.0"), _d("5.0"))),
         Rule("chk_completed_at", (c("status") != "completed") | c("completed_at").isNotNull()),
         Rule("chk_discount_not_exceed_base", c("discount_amount") <= c("base_fare")),
     ] + [not_null(col) for col in TRIP_REQUIRED]

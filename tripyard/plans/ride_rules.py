@@ -42,7 +42,7 @@ def ride_rules() -> list[Rule]:
         Rule("fare_amount_check", F.col("fare_amount") >= 0),
         Rule("ride_distance_km_check", F.col("ride_distance_km") >= 0),
         Rule("ride_status_check", F.col("ride_status").isin(RIDE_STATUSES)),
-        Rule("rating_check", F.col("rating").between(1.0, 5.0)),
+        Rule("rating_check", F.col("rating").between(F.lit("1.0").cast("decimal(2,1)"), F.lit("5.0").cast("decimal(2,1)"))),
     ]
     return rules
 

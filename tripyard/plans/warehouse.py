@@ -10,6 +10,7 @@ appends only source trips not yet loaded, partitioned by month.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -144,12 +145,16 @@ def ensure_calendar(spark: SparkSession, wh: Warehouse) -> None:
 
 
 def load_dimensions(spark: SparkSession, root: str, wh: Warehouse, as_of=None) -> dict[str, int]:
+    """Load the five dimensions. They are independent, so their Spark jobs
+    are submitted from parallel threads and share the executors."""
     ensure_calendar(spark, wh)
-    counts = {}
-    for table, natural, key, source, build in DIMENSIONS:
-        rows = build(read_table(spark, root, source), as_of)
-        counts[table] = load_dimension(spark, wh, rows, natural, key, table)
-    return counts
+
+    def one(spec):
+        table, natural, key, source, build = spec
+        return table, load_dimension(spark, wh, build(read_table(spark, root, source), as_of), natural, key, table)
+
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+        return dict(pool.map(one, DIMENSIONS))
 
 
 # ------------------------------------------------------------------ fact
