@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # Any run of white space, Unicode spaces included.
 WHITESPACE_RUN = r"(?U)\s+"
-# A word for title-casing: a maximal run of letters and digits of any script;
-# the other pattern alternative keeps the text between words.
-WORD_OR_GAP = r"([\p{L}\p{N}]+|[^\p{L}\p{N}]+)"
+# A word for title-casing: a maximal run of letters (with their combining
+# marks) and digits of any script; the other alternative keeps the gaps.
+WORD_OR_GAP = r"([\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}]+)"
 
 
 def _col(c) -> Column:
@@ -28,13 +28,16 @@ def title_case(c) -> Column:
     ``O'Neil Mary-Jane`` (Spark's ``initcap`` splits on spaces only).
     """
     pieces = F.regexp_extract_all(_col(c), F.lit(WORD_OR_GAP), 1)
-    return F.array_join(
-        F.transform(
-            pieces,
-            lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))),
-        ),
-        "",
-    )
+
+    def cap(p):
+        first = F.substring(p, 1, 1)
+        upper = F.upper(first)
+        # Keep letters whose upper case is not one character (ß gives SS),
+        # so cleaning stays idempotent.
+        head = F.when(F.length(upper) == 1, upper).otherwise(first)
+        return F.concat(head, F.lower(F.substring(p, 2, 1 << 30)))
+
+    return F.array_join(F.transform(pieces, cap), "")
 
 
 def clean_name(c) -> Column:
