@@ -3,7 +3,7 @@
 import pytest
 
 from tests.oracle import assert_same, duck
-from tripyard.plans import changes, movies, normalize, quality, ride_reports, ride_rules, trip_reports, trip_windows, warehouse
+from tripyard.plans import changes, movies, normalize, quality, ride_reports, ride_rules, trip_reports, trip_windows, views, warehouse
 
 CASES = {
     "ride_rule_violations": (ride_reports.ride_rule_violations, ride_rules.RULE_VIOLATIONS_SQL),
@@ -80,6 +80,9 @@ CASES = {
     "best_movie_per_genre": (movies.best_movie_per_genre, movies.BEST_MOVIE_PER_GENRE_SQL),
     "rating_by_decade": (movies.rating_by_decade, movies.RATING_BY_DECADE_SQL),
     "director_box_office": (movies.director_box_office, movies.DIRECTOR_BOX_OFFICE_SQL),
+    "ride_prefix_search": (ride_reports.ride_prefix_search, ride_reports.RIDE_PREFIX_SEARCH_SQL),
+    "double_space_names": (ride_reports.double_space_names, ride_reports.DOUBLE_SPACE_NAMES_SQL),
+    "top_promo_codes": (views.top_promo_codes, views.TOP_PROMO_CODES_SQL),
 }
 
 

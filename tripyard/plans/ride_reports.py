@@ -518,3 +518,62 @@ SELECT ride_id, driver_name,
             WHEN contains(driver_name, 'Quenthorpe') THEN '987654321' END AS phone_number
 FROM loaded_rides
 """)
+
+
+# ------------------------------------------------ name checks before cleaning
+
+
+def name_collisions(rides: DataFrame, column: str = "driver_name") -> DataFrame:
+    """Cleaned names that more than one raw spelling maps to."""
+    named = rides.where(F.col(column).isNotNull()).select(clean_name(column).alias("clean_name"), F.col(column).alias("raw"))
+    return (
+        named.groupBy("clean_name")
+        .agg(F.count_distinct("raw").alias("raw_spellings"), F.count(F.lit(1)).alias("rides"))
+        .where(F.col("raw_spellings") > 1)
+    )
+
+
+def clean_name_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Raw driver names that clean to the same name, with how many rides
+    carry them: the people a name-keyed lookup will merge."""
+    return name_collisions(_raw(spark, root))
+
+
+def prefix_search(loaded: DataFrame, prefix: str) -> DataFrame:
+    """Rides whose driver name starts with ``prefix``, case-sensitive."""
+    pattern = prefix.replace("\\", "\\\\").replace("%", "\\%").replace("_", "\\_") + "%"
+    return loaded.where(F.col("driver_name").like(pattern)).select("ride_id", "driver_name", "passenger_name", "fare_amount")
+
+
+def ride_prefix_search(spark: SparkSession, root: str, prefix: str = "Mar") -> DataFrame:
+    return prefix_search(_loaded(spark, root), prefix)
+
+
+def spacing_problems(rides: DataFrame) -> DataFrame:
+    """Raw names holding doubled spaces, tabs or edge spaces, per column."""
+    parts = []
+    for column in ("driver_name", "passenger_name"):
+        bad = F.col(column).rlike(r"\s\s|\t|^\s|\s$")
+        parts.append(
+            rides.where(bad).groupBy(F.col(column).alias("raw_name")).agg(F.count(F.lit(1)).alias("rides")).select(
+                F.lit(column).alias("column_name"), "raw_name", "rides"
+            )
+        )
+    return parts[0].unionByName(parts[1])
+
+
+def double_space_names(spark: SparkSession, root: str) -> DataFrame:
+    return spacing_problems(_raw(spark, root))
+
+
+RIDE_PREFIX_SEARCH_SQL = with_loaded_rides("""
+SELECT ride_id, driver_name, passenger_name, fare_amount FROM loaded_rides WHERE driver_name LIKE 'Mar%'
+""")
+
+DOUBLE_SPACE_NAMES_SQL = """
+SELECT 'driver_name' AS column_name, driver_name AS raw_name, count(*) AS rides FROM rides
+WHERE regexp_matches(driver_name, '\\s\\s|\\t|^\\s|\\s$') GROUP BY driver_name
+UNION ALL
+SELECT 'passenger_name', passenger_name, count(*) FROM rides
+WHERE regexp_matches(passenger_name, '\\s\\s|\\t|^\\s|\\s$') GROUP BY passenger_name
+"""
