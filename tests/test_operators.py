@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripyard.operators.keys import assign_surrogate_keys, first_per_key, insert_if_absent
 from tripyard.operators.ranking import rank_values
-from tripyard.operators.sequences import value_at_offset, with_positions
+from tripyard.operators.sequences import value_at_offset, with_neighbours, with_positions
 
 
 def skewed_trips(spark, n=3000, seed=7):
@@ -18,7 +18,7 @@ def skewed_trips(spark, n=3000, seed=7):
     base = dt.datetime(2024, 1, 1)
     rows = []
     for i in range(n):
-        driver = 7 if rnd.random() < 0.35 else rnd.randint(1, 30)
+        driver = 7 if rnd.random() < 0.35 else (None if rnd.random() < 0.03 else rnd.randint(1, 30))
         # few distinct seconds so equal timestamps occur within a driver
         ts = base + dt.timedelta(days=rnd.randint(0, 40), seconds=rnd.randint(0, 3) * 3600)
         fare = Decimal(rnd.randint(0, 400)) / 4
@@ -51,6 +51,14 @@ def test_neighbours_match_lag_and_lead(spark):
     assert {r.trip_id: (r.prev, r.next) for r in both.collect()} == {r.trip_id: (r.prev, r.next) for r in plain.collect()}
 
 
+def test_chunked_lag_and_lead_match_windows(spark):
+    df = skewed_trips(spark)
+    ours = with_neighbours(df, "driver_id", "requested_at", "trip_id", "fare_amount", "prev", "next")
+    w = Window.partitionBy("driver_id").orderBy("requested_at", "trip_id")
+    plain = df.select("trip_id", F.lag("fare_amount").over(w).alias("prev"), F.lead("fare_amount").over(w).alias("next"))
+    assert {r.trip_id: (r.prev, r.next) for r in ours.collect()} == {r.trip_id: (r.prev, r.next) for r in plain.collect()}
+
+
 def test_ranks_match_rank_and_dense_rank(spark):
     df = skewed_trips(spark).union(spark.createDataFrame([(99999, 1, dt.datetime(2024, 1, 1), None)], "trip_id long, driver_id long, requested_at timestamp_ntz, fare_amount decimal(10,2)"))
     ours = rank_values(df, "fare_amount", "r", "d")

@@ -83,6 +83,11 @@ CASES = {
     "ride_prefix_search": (ride_reports.ride_prefix_search, ride_reports.RIDE_PREFIX_SEARCH_SQL),
     "double_space_names": (ride_reports.double_space_names, ride_reports.DOUBLE_SPACE_NAMES_SQL),
     "top_promo_codes": (views.top_promo_codes, views.TOP_PROMO_CODES_SQL),
+    "trip_calendar": (trip_reports.trip_calendar, trip_reports.TRIP_CALENDAR_SQL),
+    "trips_by_quarter_hour": (trip_reports.trips_by_quarter_hour, trip_reports.TRIPS_BY_QUARTER_HOUR_SQL),
+    "payment_method_usage": (trip_reports.payment_method_usage, trip_reports.PAYMENT_METHOD_USAGE_SQL),
+    "trips_in_time_range": (trip_reports.trips_in_time_range, trip_reports.TRIPS_IN_TIME_RANGE_SQL),
+    "landed_documents": (movies.landed_documents, movies.LANDED_DOCUMENTS_SQL),
 }
 
 

@@ -96,3 +96,19 @@ def load_new_keys(spark: SparkSession, existing: DataFrame, candidates: DataFram
     """Candidates not yet present, keyed above the existing maximum."""
     fresh = insert_if_absent(existing, candidates, natural_keys)
     return assign_surrogate_keys(fresh, natural_keys, key_column, max_key(existing, key_column))
+
+
+def staged_new_keys(
+    spark: SparkSession, existing: DataFrame, candidates: DataFrame, natural_keys, key_column, staging: str
+) -> tuple[DataFrame, int]:
+    """Like ``load_new_keys``, but the new rows are first written to
+    ``staging`` and read back, so counting them and numbering them do not
+    recompute the anti join. Returns (keyed rows, number of new rows)."""
+    fresh = insert_if_absent(existing, candidates, natural_keys)
+    fresh.write.mode("overwrite").parquet(staging)
+    staged = spark.read.parquet(staging)
+    n = staged.count()
+    if n == 0:
+        return staged.withColumn(key_column, F.lit(None).cast("bigint")), 0
+    buckets = max(16, -(-n // ROWS_PER_KEY_BUCKET))
+    return assign_surrogate_keys(staged, natural_keys, key_column, max_key(existing, key_column), buckets), n

@@ -7,6 +7,11 @@ into day chunks of its ordering timestamp: windows run per (group, day),
 per-chunk counts and sums are turned into offsets on the much smaller
 (group, day) table, and the offsets join back. Neighbouring rows are
 fetched by joining on (group, position), a key with no repeats.
+
+Groups are keyed by ``struct(group IS NULL, group)`` so a NULL group is a
+group of its own while the joins stay plain equi-joins: the join back on
+(group key, day) then reuses the hash partitioning of the chunk windows
+instead of shuffling the rows again.
 """
 
 from __future__ import annotations
@@ -14,13 +19,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+GROUP_KEY = "_gkey"
+
 
-def _null_safe_on(left: DataFrame, right: DataFrame, pairs):
-    cond = None
-    for lc, rc in pairs:
-        term = left[lc].eqNullSafe(right[rc])
-        cond = term if cond is None else cond & term
-    return cond
+def _with_group_key(df: DataFrame, group: str) -> DataFrame:
+    if GROUP_KEY in df.columns:
+        return df
+    return df.withColumn(GROUP_KEY, F.struct(F.col(group).isNull().alias("is_null"), F.col(group).alias("value")))
 
 
 def with_positions(
@@ -36,10 +41,13 @@ def with_positions(
     """Add the 1-based position of each row within its group, ordered by
     ``ts`` then ``tiebreak``. With ``value``, also add the running sum of
     ``value`` over rows up to this one (``rows_prefix``) and over rows with
-    ``ts`` at or before this one's (``range_prefix``, equal times share)."""
-    chunked = df.withColumn("_chunk", F.to_date(ts))
-    rows_w = Window.partitionBy(group, "_chunk").orderBy(F.col(ts).asc_nulls_first(), F.col(tiebreak).asc_nulls_first())
-    range_w = Window.partitionBy(group, "_chunk").orderBy(F.col(ts).asc_nulls_first())
+    ``ts`` at or before this one's (``range_prefix``, equal times share).
+    The output keeps the group key column ``_gkey`` for later joins."""
+    chunked = _with_group_key(df, group).withColumn("_chunk", F.to_date(ts))
+    rows_w = Window.partitionBy(GROUP_KEY, "_chunk").orderBy(
+        F.col(ts).asc_nulls_first(), F.col(tiebreak).asc_nulls_first()
+    )
+    range_w = Window.partitionBy(GROUP_KEY, "_chunk").orderBy(F.col(ts).asc_nulls_first())
     local = chunked.withColumn("_local_pos", F.row_number().over(rows_w))
     stats = [F.count(F.lit(1)).alias("_chunk_rows")]
     if value is not None:
@@ -47,27 +55,21 @@ def with_positions(
             "_local_rows_sum", F.sum(value).over(rows_w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         ).withColumn("_local_range_sum", F.sum(value).over(range_w))
         stats.append(F.sum(value).alias("_chunk_sum"))
-    before = Window.partitionBy(group).orderBy(F.col("_chunk").asc_nulls_first()).rowsBetween(
+    before = Window.partitionBy(GROUP_KEY).orderBy(F.col("_chunk").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = chunked.groupBy(group, "_chunk").agg(*stats)
+    offsets = chunked.groupBy(GROUP_KEY, "_chunk").agg(*stats)
     offset_cols = [F.coalesce(F.sum("_chunk_rows").over(before), F.lit(0)).alias("_pos_offset")]
     if value is not None:
         offset_cols.append(F.coalesce(F.sum("_chunk_sum").over(before), F.lit(0)).alias("_sum_offset"))
-    offsets = offsets.select(
-        F.col(group).alias("_o_group"), F.col("_chunk").alias("_o_chunk"), *offset_cols
-    )
-    joined = local.join(
-        offsets, _null_safe_on(local, offsets, [(group, "_o_group"), ("_chunk", "_o_chunk")]), "inner"
-    )
+    offsets = offsets.select(GROUP_KEY, "_chunk", *offset_cols)
+    joined = local.join(offsets, [GROUP_KEY, "_chunk"], "inner")
     out = joined.withColumn(position, (F.col("_pos_offset") + F.col("_local_pos")).cast("bigint"))
     if value is not None:
         out = out.withColumn(rows_prefix, F.col("_sum_offset") + F.col("_local_rows_sum")).withColumn(
             range_prefix, F.col("_sum_offset") + F.col("_local_range_sum")
         )
-    return out.drop(
-        "_chunk", "_local_pos", "_local_rows_sum", "_local_range_sum", "_o_group", "_o_chunk", "_pos_offset", "_sum_offset"
-    )
+    return out.drop("_chunk", "_local_pos", "_local_rows_sum", "_local_range_sum", "_pos_offset", "_sum_offset")
 
 
 def value_at_offset(
@@ -75,10 +77,46 @@ def value_at_offset(
 ) -> DataFrame:
     """Add ``alias``: ``value`` of the row ``offset`` places later in the same
     group (negative for earlier), NULL past either end."""
-    other = df.select(
-        F.col(group).alias("_n_group"),
-        (F.col(position) - F.lit(offset)).alias("_n_pos"),
-        F.col(value).alias(alias),
+    keyed = _with_group_key(df, group)
+    other = keyed.select(
+        F.col(GROUP_KEY), (F.col(position) - F.lit(offset)).alias(position), F.col(value).alias(alias)
+    )
+    return keyed.join(other, [GROUP_KEY, position], "left")
+
+
+def with_neighbours(
+    df: DataFrame, group: str, ts: str, tiebreak: str, value: str, prev_alias: str, next_alias: str
+) -> DataFrame:
+    """Add the previous and next ``value`` within the group, ordered by
+    ``ts`` then ``tiebreak``: ``lag`` and ``lead`` inside each (group, day)
+    chunk, with a chunk's first and last rows taking the last value of the
+    preceding chunk and the first value of the following one from the
+    (group, day) table. One join, on the chunk windows' partitioning."""
+    chunked = _with_group_key(df, group).withColumn("_chunk", F.to_date(ts))
+    order = [F.col(ts).asc_nulls_first(), F.col(tiebreak).asc_nulls_first()]
+    w = Window.partitionBy(GROUP_KEY, "_chunk").orderBy(*order)
+    local = (
+        chunked.withColumn("_lpos", F.row_number().over(w))
+        .withColumn("_lprev", F.lag(value).over(w))
+        .withColumn("_lnext", F.lead(value).over(w))
+    )
+    rank = F.struct(F.col(ts).isNotNull().alias("k0"), F.col(ts).alias("k1"), F.col(tiebreak).isNotNull().alias("k2"), F.col(tiebreak).alias("k3"))
+    chunks = chunked.groupBy(GROUP_KEY, "_chunk").agg(
+        F.count(F.lit(1)).alias("_crows"),
+        F.min_by(F.col(value), rank).alias("_cfirst"),
+        F.max_by(F.col(value), rank).alias("_clast"),
+    )
+    cw = Window.partitionBy(GROUP_KEY).orderBy(F.col("_chunk").asc_nulls_first())
+    edges = chunks.select(
+        GROUP_KEY,
+        "_chunk",
+        "_crows",
+        F.lag("_clast").over(cw).alias("_before"),
+        F.lead("_cfirst").over(cw).alias("_after"),
     )
-    joined = df.join(other, _null_safe_on(df, other, [(group, "_n_group"), (position, "_n_pos")]), "left")
-    return joined.drop("_n_group", "_n_pos")
+    joined = local.join(edges, [GROUP_KEY, "_chunk"], "inner")
+    return joined.withColumn(
+        prev_alias, F.when(F.col("_lpos") == 1, F.col("_before")).otherwise(F.col("_lprev"))
+    ).withColumn(
+        next_alias, F.when(F.col("_lpos") == F.col("_crows"), F.col("_after")).otherwise(F.col("_lnext"))
+    ).drop("_chunk", "_lpos", "_lprev", "_lnext", "_crows", "_before", "_after")

@@ -396,6 +396,17 @@ def load_from_landing(spark: SparkSession, landing: str, wh: MovieWarehouse, as_
     return load_star(spark, clean_fields(read_movie_documents(spark, landing)), wh, as_of)
 
 
+def landed_documents(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Land the captures, then read the landing folder back the way the
+    warehouse load does: one multi-line JSON record per movie file with the
+    declared schema, search files skipped."""
+    folder = folder or fresh_folder(spark, "movie_landing")
+    landing = build_landing(spark, root, folder)
+    return read_movie_documents(spark, landing).select(
+        F.col("imdbID").alias("imdb_id"), F.col("Title").alias("title"), F.col("Year").alias("year"), F.col("Response").alias("response")
+    )
+
+
 def _loaded(spark: SparkSession, root: str, as_of=None, folder: str | None = None) -> MovieWarehouse:
     folder = folder or fresh_folder(spark, "movie_warehouse")
     wh = MovieWarehouse(f"{folder}/star")
@@ -553,6 +564,11 @@ WHERE imdb_id IS NOT NULL AND title IS NOT NULL
   AND coalesce(list_bool_and(list_transform(genres, lambda g: length(trim(g)) > 0)), true)
 """
 
+LANDED_DOCUMENTS_SQL = f"""
+SELECT imdb_id, payload->>'$.Title' AS title, payload->>'$.Year' AS year, payload->>'$.Response' AS response
+FROM ({LANDED_SQL})
+"""
+
 BEST_MOVIE_PER_GENRE_SQL = f"""
 SELECT genre_name, imdb_id, title, imdb_rating FROM (
   SELECT genre_name, imdb_id, title, imdb_rating,

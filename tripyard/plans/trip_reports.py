@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.functions.calendar import display_label, day_of_week_sunday0, elapsed_microseconds, iso_week
+from tripyard.functions.calendar import day_of_week_sunday0, display_label, elapsed_microseconds, iso_week
 from tripyard.functions.calendar import minutes_between, minutes_between_double, quarter_hour_key, truncate_ntz
 from tripyard.functions.money import exact_mean, rounded_ratio, trip_fare
 from tripyard.operators.storage import write_and_read, write_table
@@ -520,3 +520,95 @@ SELECT trip_id, driver_id, status, requested_at, base_fare FROM trips WHERE driv
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{n}' AS table_name, count(*) AS row_count FROM {n}" for n in OPERATIONAL_TABLES
 )
+
+
+# ------------------------------------------------------- calendar reports
+
+
+def trip_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Every calendar day from the first to the last trip request, with its
+    trip count, days without trips included (0). The day series is
+    generated from the two extreme dates, then left-joined to the daily
+    counts, which are a partial aggregate."""
+    from tripyard.plans.calendar_dims import days
+
+    trips = _t(spark, root, "trips")
+    per_day = trips.groupBy(F.to_date("requested_at").alias("full_date")).agg(F.count(F.lit(1)).alias("trips"))
+    bounds = trips.agg(F.min(F.to_date("requested_at")).alias("lo"), F.max(F.to_date("requested_at")).alias("hi")).collect()[0]
+    if bounds.lo is None:
+        return spark.createDataFrame([], "date_key int, full_date date, day_of_week int, trips bigint")
+    series = days(spark, bounds.lo.isoformat(), F.lit(bounds.hi.isoformat()).cast("date"))
+    return series.join(per_day, "full_date", "left").select(
+        F.date_format("full_date", "yyyyMMdd").cast("int").alias("date_key"),
+        "full_date",
+        day_of_week_sunday0("full_date").alias("day_of_week"),
+        F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips"),
+    )
+
+
+def trips_by_quarter_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Trip counts for each of the 96 quarter hours of the time dimension,
+    with its time of day and rush-hour flag; quarters without trips show 0."""
+    from tripyard.plans.calendar_dims import dim_time
+
+    counts = _t(spark, root, "trips").groupBy(quarter_hour_key("requested_at").alias("time_key")).agg(
+        F.count(F.lit(1)).alias("trips")
+    )
+    return dim_time(spark).join(counts, "time_key", "left").select(
+        "time_key", "time_label", "time_of_day", "is_rush_hour", F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips")
+    )
+
+
+def payment_method_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Trips per payment method with every method kept: the trip counts
+    RIGHT JOIN the methods, so unused methods show 0."""
+    counts = (
+        _t(spark, root, "trips")
+        .where(F.col("payment_method_id").isNotNull())
+        .groupBy("payment_method_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    methods = _t(spark, root, "payment_methods").select("payment_method_id", "name", "is_active")
+    joined = counts.join(methods, "payment_method_id", "right")
+    return joined.select("payment_method_id", "name", "is_active", F.coalesce("_n", F.lit(0)).cast("bigint").alias("trips"))
+
+
+def trips_in_time_range(spark: SparkSession, root: str, start: str = "2025-01-01", end: str = "2025-02-01") -> DataFrame:
+    """Trips requested in the half-open range [start, end); the bounds are
+    plain comparisons, so they reach the Parquet scan as pushed filters."""
+    lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    t = _t(spark, root, "trips")
+    return t.where((F.col("requested_at") >= lo) & (F.col("requested_at") < hi)).select(
+        "trip_id", "driver_id", "status", "requested_at", "base_fare"
+    )
+
+
+TRIP_CALENDAR_SQL = """
+WITH d AS (SELECT CAST(requested_at AS DATE) AS full_date, count(*) AS n FROM trips GROUP BY 1),
+s AS (SELECT CAST(unnest(generate_series((SELECT min(full_date) FROM d), (SELECT max(full_date) FROM d), INTERVAL 1 DAY)) AS DATE) AS full_date)
+SELECT CAST(strftime(s.full_date, '%Y%m%d') AS INTEGER) AS date_key, s.full_date,
+       CAST(dayofweek(s.full_date) AS INTEGER) AS day_of_week, coalesce(d.n, 0) AS trips
+FROM s LEFT JOIN d USING (full_date)
+"""
+
+TRIPS_BY_QUARTER_HOUR_SQL = """
+WITH q AS (SELECT range AS q FROM range(96)),
+t AS (SELECT CAST(q // 4 AS INTEGER) AS h, CAST((q % 4) * 15 AS INTEGER) AS m FROM q),
+c AS (SELECT CAST(hour(requested_at) * 100 + (minute(requested_at) // 15) * 15 AS INTEGER) AS time_key, count(*) AS n FROM trips GROUP BY 1)
+SELECT CAST(h * 100 + m AS INTEGER) AS time_key, lpad(CAST(h AS VARCHAR), 2, '0') || ':' || lpad(CAST(m AS VARCHAR), 2, '0') AS time_label,
+       CASE WHEN h BETWEEN 6 AND 11 THEN 'Morning' WHEN h BETWEEN 12 AND 16 THEN 'Afternoon'
+            WHEN h BETWEEN 17 AND 20 THEN 'Evening' ELSE 'Night' END AS time_of_day,
+       (h BETWEEN 7 AND 8) OR (h BETWEEN 17 AND 19) AS is_rush_hour, coalesce(c.n, 0) AS trips
+FROM t LEFT JOIN c ON c.time_key = h * 100 + m
+"""
+
+PAYMENT_METHOD_USAGE_SQL = """
+SELECT p.payment_method_id, p.name, p.is_active, count(t.trip_id) AS trips
+FROM trips t RIGHT JOIN payment_methods p ON t.payment_method_id = p.payment_method_id
+GROUP BY p.payment_method_id, p.name, p.is_active
+"""
+
+TRIPS_IN_TIME_RANGE_SQL = """
+SELECT trip_id, driver_id, status, requested_at, base_fare FROM trips
+WHERE requested_at >= TIMESTAMP '2025-01-01' AND requested_at < TIMESTAMP '2025-02-01'
+"""

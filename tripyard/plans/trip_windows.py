@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.money import rounded_ratio, trip_fare
 from tripyard.operators.ranking import rank_values
-from tripyard.operators.sequences import value_at_offset, with_positions
+from tripyard.operators.sequences import value_at_offset, with_neighbours, with_positions
 from tripyard.plans.sql_text import rounded_ratio_sql
 from tripyard.sources.tables import read_table
 
@@ -62,9 +62,7 @@ def running_earnings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def changes(trips: DataFrame) -> DataFrame:
-    positioned = with_positions(trips, "driver_id", "requested_at", "trip_id")
-    prev = value_at_offset(positioned, "driver_id", "_pos", "fare_amount", -1, "prev_fare")
-    both = value_at_offset(prev, "driver_id", "_pos", "fare_amount", 1, "next_fare")
+    both = with_neighbours(trips, "driver_id", "requested_at", "trip_id", "fare_amount", "prev_fare", "next_fare")
     return both.select(
         "trip_id",
         "driver_id",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.calendar import date_key, minutes_between
 from tripyard.functions.money import rounded_ratio, trip_fare
-from tripyard.operators.keys import first_per_key, load_new_keys
+from tripyard.operators.keys import first_per_key, staged_new_keys
 from tripyard.operators.storage import append_table, path_exists, write_and_read
 from tripyard.plans.calendar_dims import DIM_DATE_END, DIM_DATE_START, dim_date, dim_time
 from tripyard.plans.sql_text import rounded_ratio_sql
@@ -130,10 +130,9 @@ def load_dimension(spark: SparkSession, wh: Warehouse, rows: DataFrame, natural:
     existing = spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame(
         [], rows.select(F.lit(None).cast("bigint").alias(key), *rows.columns).schema
     )
-    fresh = load_new_keys(spark, existing, rows, [natural], key).select(key, *rows.columns)
-    fresh = write_and_read(fresh, f"{path}_batches/next", mode="overwrite")
-    inserted = fresh.count()
-    append_table(fresh, path)
+    fresh, inserted = staged_new_keys(spark, existing, rows, [natural], key, f"{wh.root}/_staging/{table}")
+    if inserted:
+        append_table(fresh.select(key, *rows.columns), path)
     return inserted
 
 
@@ -242,23 +241,19 @@ def load_fact(spark: SparkSession, wh: Warehouse, extract: DataFrame) -> tuple[i
     the others to ``fact_rejects``; returns (inserted, skipped)."""
     resolved = write_and_read(resolve_keys(spark, wh, extract), f"{wh.root}/_staging/resolved", mode="overwrite")
     rejects = resolved.where(F.col("reason").isNotNull()).select("trip_id", "reason")
+    skipped = rejects.count()
     rej_path = wh.path("fact_rejects")
     if path_exists(spark, rej_path):
         rejects = rejects.join(spark.read.parquet(rej_path).select("trip_id"), "trip_id", "left_anti")
-    rejects = write_and_read(rejects, f"{wh.root}/_staging/rejects", mode="overwrite")
-    skipped = rejects.count()
     append_table(rejects, rej_path)
 
     good = fact_measures(resolved.where(F.col("reason").isNull()))
     fact_path = wh.path("fact_trips")
     existing = spark.read.parquet(fact_path).select("trip_key", "source_trip_id") if path_exists(spark, fact_path) else spark.createDataFrame([], "trip_key bigint, source_trip_id bigint")
-    fresh = load_new_keys(spark, existing, good, ["source_trip_id"], "trip_key").select(*FACT_COLUMNS)
-    fresh = write_and_read(
-        fresh.withColumn("month_key", (F.col("date_key") / 100).cast("int")), f"{wh.root}/_staging/fact", mode="overwrite"
-    )
-    inserted = fresh.count()
+    fresh, inserted = staged_new_keys(spark, existing, good, ["source_trip_id"], "trip_key", f"{wh.root}/_staging/fact")
     if inserted:
-        append_table(fresh, fact_path, partition_by=["month_key"])
+        rows = fresh.select(*FACT_COLUMNS).withColumn("month_key", (F.col("date_key") / 100).cast("int"))
+        append_table(rows, fact_path, partition_by=["month_key"])
     return inserted, skipped
 
 
@@ -266,10 +261,18 @@ def read_fact(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return spark.read.parquet(wh.path("fact_trips")).select(*FACT_COLUMNS)
 
 
-def run_etl(spark: SparkSession, root: str, wh: Warehouse, as_of=None) -> DataFrame:
-    """Dimensions first, then the fact from the high-water mark."""
+def run_etl(spark: SparkSession, root: str, wh: Warehouse, as_of=None, lookback_days: int = 0) -> DataFrame:
+    """Dimensions first, then the fact from the high-water mark.
+
+    ``lookback_days`` re-extracts that many days before the mark, so trips
+    that arrive late with an earlier request time are still picked up;
+    trips already loaded are skipped by the insert-if-absent load."""
     counts = load_dimensions(spark, root, wh, as_of)
     mark = high_water_mark(spark, wh)
+    if mark is not None and lookback_days:
+        import datetime as dt
+
+        mark = mark - dt.timedelta(days=lookback_days)
     extract = extract_after(read_table(spark, root, "trips"), read_table(spark, root, "trip_cancellations"), mark)
     inserted, skipped = load_fact(spark, wh, extract)
     rows = [(t, n, 0) for t, n in counts.items()] + [("fact_trips", inserted, skipped)]
