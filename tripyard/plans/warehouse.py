@@ -173,11 +173,15 @@ def high_water_mark(spark: SparkSession, wh: Warehouse):
     return spark.read.parquet(wh.path("fact_trips")).agg(F.max("requested_at")).collect()[0][0]
 
 
+# Source columns the fact load extracts (the vehicle is not part of the fact).
+EXTRACT_COLUMNS = [c for c in TRIP_COLUMNS if c != "vehicle_id"]
+
+
 def extract_after(trips: DataFrame, cancellations: DataFrame, mark) -> DataFrame:
     """Trips strictly after the mark (all when None) with who cancelled."""
     picked = trips if mark is None else trips.where(F.col("requested_at") > F.lit(mark).cast("timestamp_ntz"))
     who = cancellations.select("trip_id", "cancelled_by")
-    return picked.join(who, "trip_id", "left").select(*TRIP_COLUMNS, "cancelled_by")
+    return picked.join(who, "trip_id", "left").select(*EXTRACT_COLUMNS, "cancelled_by")
 
 
 REJECT_ORDER = ["date", "driver", "passenger", "pickup_location", "dropoff_location", "payment_method", "promo_code"]
@@ -357,7 +361,7 @@ def fact_measure_summary(spark: SparkSession, root: str, as_of=None, folder: str
 # ------------------------------------------------------------ reference SQL
 
 INCREMENTAL_TRIP_EXTRACT_SQL = """
-SELECT t.*, c.cancelled_by FROM trips t LEFT JOIN trip_cancellations c USING (trip_id)
+SELECT t.* EXCLUDE (vehicle_id), c.cancelled_by FROM trips t LEFT JOIN trip_cancellations c USING (trip_id)
 """
 
 _REJECT_CASE = f"""

@@ -14,22 +14,20 @@ from pyspark.sql import functions as F
 from tripyard.schemas import MOVIE_RAW_SCHEMA
 
 
-def _open_fs(folder: str):
-    from pyarrow import fs as pafs
-
-    if "://" in folder:
-        return pafs.FileSystem.from_uri(folder)
-    return pafs.LocalFileSystem(), folder
-
-
 def write_documents(df: DataFrame, name_column: str, body_column: str, folder: str, suffix: str = ".json") -> int:
     """Write each row's ``body_column`` text, byte for byte as UTF-8, to
     ``<folder>/<name><suffix>``; returns the number of files written."""
 
+    # The task function refers to nothing in this package, so executors
+    # need only pyarrow and pandas, not tripyard itself.
     def write_partition(batches):
         import pandas as pd
+        from pyarrow import fs as pafs
 
-        fs, base = _open_fs(folder)
+        if "://" in folder:
+            fs, base = pafs.FileSystem.from_uri(folder)
+        else:
+            fs, base = pafs.LocalFileSystem(), folder
         fs.create_dir(base, recursive=True)
         for batch in batches:
             n = 0
