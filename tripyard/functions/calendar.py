@@ -43,7 +43,7 @@ def minutes_between(start, end, scale: int | None = None, to_type: str | None =
     minutes = elapsed_microseconds(start, end).cast("decimal(20,0)") / F.lit(60000000).cast("decimal(20,0)")
     if scale is not None:
         minutes = F.round(minutes, scale)
-    return minutes.cast(to_type) if to_type else minutes
+    return minutes.try_cast(to_type) if to_type else minutes
 
 
 def minutes_between_double(start, end) -> Column:

@@ -18,7 +18,9 @@ def trip_fare(base="base_fare", surge="surge_multiplier", tip="tip_amount", disc
     """
     raw = _col(base) * _col(surge) + _col(tip) - _col(discount)
     rounded = F.bround(raw, 2) if half_even else F.round(raw, 2)
-    return rounded.cast("decimal(10,2)")
+    # try_cast: a value too large for the column becomes NULL instead of
+    # failing the whole job under ANSI mode.
+    return rounded.try_cast("decimal(10,2)")
 
 
 def rounded_ratio(numerator, denominator, scale: int = 2, to_type: str | None = None) -> Column:
@@ -26,7 +28,7 @@ def rounded_ratio(numerator, denominator, scale: int = 2, to_type: str | None =
     away from zero; NULL when the denominator is 0 or NULL."""
     den = _col(denominator)
     q = F.round(_col(numerator) / F.nullif(den.cast("decimal(20,0)"), F.lit(0).cast("decimal(20,0)")), scale)
-    return q.cast(to_type) if to_type else q
+    return q.try_cast(to_type) if to_type else q
 
 
 def exact_mean(c, scale: int = 2, to_type: str | None = None) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripyard.operators.keys import first_by_window, insert_if_absent
+from tripyard.operators.keys import first_per_key, insert_if_absent
 from tripyard.operators.rules import Rule, broken_rules
 from tripyard.operators.storage import append_table, write_and_read
 from tripyard.plans.quality import fleet_rules, trip_rules
@@ -216,7 +216,8 @@ def append_trip_batch(
         checked.where(F.size("broken") > 0).select(order_column, "trip_id", "broken"), f"{folder}/rejected"
     )
     good = checked.where(F.size("broken") == 0)
-    first = first_by_window(good, ["trip_id"], [F.col(order_column).asc()])
+    good = good.drop("broken")
+    first = first_per_key(good, ["trip_id"], [order_column])
     fresh = insert_if_absent(existing, first, ["trip_id"]).select(*TRIP_COLUMNS)
     append_table(fresh, f"{folder}/appended")
     return spark.read.parquet(f"{folder}/appended")
@@ -250,8 +251,17 @@ def apply_ride_updates(spark: SparkSession, loaded: DataFrame, updates: DataFram
         "broken",
         F.when(F.col("_present"), F.array_append("broken", F.lit("ride_id_exists"))).otherwise(F.col("broken")),
     ).drop("_present")
+    # A ride_id sent twice among the new rows: the first (by seq) is added,
+    # the others find it present. The first seq is a partial aggregate.
+    firsts = checked.groupBy("ride_id").agg(F.min("seq").alias("_first_seq"))
+    checked = checked.join(firsts, "ride_id", "left").withColumn(
+        "broken",
+        F.when(F.col("seq") != F.col("_first_seq"), F.array_append("broken", F.lit("ride_id_repeated"))).otherwise(
+            F.col("broken")
+        ),
+    ).drop("_first_seq")
     write_and_read(checked.where(F.size("broken") > 0).select("seq", "ride_id", "broken"), f"{folder}/rejected")
-    good = first_by_window(checked.where(F.size("broken") == 0), ["ride_id"], [F.col("seq").asc()])
+    good = checked.where(F.size("broken") == 0)
     result = updated.unionByName(good.select(*RIDE_COLUMNS))
     return write_and_read(result, f"{folder}/rides")
 
