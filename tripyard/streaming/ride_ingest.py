@@ -15,6 +15,11 @@ Each micro-batch reads its files with the declared ride schema and:
 3. records every file of the batch in ``processed_files`` with its row
    count, an empty file getting 0 - written last, after the rows.
 
+The target is partitioned by ``ride_block`` (ride_id divided by a block
+size). Ride ids grow over time, so a batch touches few blocks, and the
+redelivery check reads only those blocks: the batch's blocks prune the
+target's partitions at run time instead of scanning every stored id.
+
 Every write skips what an earlier attempt of the same batch already wrote,
 so replaying a batch after a failure adds nothing twice.
 """
@@ -28,10 +33,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripyard.operators.keys import first_per_key
-from tripyard.operators.storage import append_table, path_exists
+from tripyard.operators.storage import append_table, path_exists, write_and_read
 from tripyard.plans.ride_loads import batch_date, quarantine_rows
 from tripyard.plans.ride_rules import split_rides
-from tripyard.schemas import RIDE_COLUMNS
+from tripyard.schemas import RIDE_COLUMNS, RIDE_SCHEMA
 from tripyard.sources.ride_files import RIDE_FILE_GLOB, read_ride_files
 
 
@@ -46,6 +51,14 @@ LISTING_SCHEMA = T.StructType(
 )
 
 
+# Ride ids per storage block of the target table.
+RIDE_BLOCK_SIZE = 1_000_000
+
+
+def ride_block(ride_id: str = "ride_id") -> F.Column:
+    return F.floor(F.col(ride_id) / F.lit(RIDE_BLOCK_SIZE)).cast("bigint")
+
+
 @dataclass(frozen=True)
 class IngestPaths:
     landing: str
@@ -68,9 +81,11 @@ def process_batch(spark: SparkSession, files: DataFrame, paths: IngestPaths) ->
     names = spark.createDataFrame([(p.rsplit("/", 1)[-1],) for p in file_paths], "filename string")
     if path_exists(spark, paths.audit):
         names = names.join(spark.read.parquet(paths.audit).select("filename"), "filename", "left_anti")
-    rows = read_ride_files(spark, file_paths).join(
+    parsed = read_ride_files(spark, file_paths).join(
         names.select(F.col("filename").alias("source_file")), "source_file", "left_semi"
     )
+    # Parse the batch's files once; every step below reads the staged rows.
+    rows = write_and_read(parsed, f"{paths.checkpoint}_staging/batch", mode="overwrite")
     valid, rejected = split_rides(rows)
 
     quarantined = quarantine_rows(rejected)
@@ -81,11 +96,13 @@ def process_batch(spark: SparkSession, files: DataFrame, paths: IngestPaths) ->
     append_table(quarantined, paths.quarantine)
 
     first = first_per_key(valid.select(*RIDE_COLUMNS, "source_file"), ["ride_id"], ["source_file"] + RIDE_COLUMNS[1:])
-    new_rows = first.select(*RIDE_COLUMNS)
+    new_rows = first.select(*RIDE_COLUMNS).withColumn("ride_block", ride_block())
     if path_exists(spark, paths.target):
-        held = spark.read.parquet(paths.target).select("ride_id").join(new_rows.select("ride_id"), "ride_id", "left_semi")
-        new_rows = new_rows.join(held, "ride_id", "left_anti")
-    append_table(new_rows, paths.target)
+        # The blocks this batch touches: a short list, bounded by the batch.
+        blocks = [r[0] for r in new_rows.select("ride_block").distinct().collect()]
+        stored = read_target(spark, paths).where(F.col("ride_block").isin(blocks)).select("ride_block", "ride_id")
+        new_rows = new_rows.join(stored, ["ride_block", "ride_id"], "left_anti")
+    append_table(new_rows, paths.target, partition_by=["ride_block"])
 
     counts = rows.groupBy(F.col("source_file").alias("filename")).agg(F.count(F.lit(1)).alias("_n"))
     audit_rows = names.join(counts, "filename", "left").select(
@@ -118,8 +135,15 @@ def ingest_new_files(spark: SparkSession, paths: IngestPaths, max_files_per_trig
         raise query.exception()
 
 
+TARGET_SCHEMA = T.StructType(list(RIDE_SCHEMA.fields) + [T.StructField("ride_block", T.LongType())])
+
+
+def read_target(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    return spark.read.schema(TARGET_SCHEMA).parquet(paths.target)
+
+
 def read_rides(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    return spark.read.parquet(paths.target)
+    return read_target(spark, paths).select(*RIDE_COLUMNS)
 
 
 def read_audit(spark: SparkSession, paths: IngestPaths) -> DataFrame:
