@@ -152,3 +152,21 @@ def test_top_trip_and_page(spark):
     assert trip_windows.page(trips, 30, 3).count() == 0
     ma = {r.trip_id: r.moving_avg for r in trip_windows.moving_average(trips.where(F.col("driver_id") == 1), 3).collect()}
     assert ma[1] == Decimal("1.00") and ma[3] == Decimal("2.00") and ma[5] == Decimal("1.33")
+
+
+@pytest.mark.parametrize("grain", ["day", "week", "month", "hour"])
+def test_trips_over_time_grains(spark, grain):
+    base = dt.datetime(2024, 3, 10, 14, 5)
+    rows = [(i, "completed" if i % 3 else "cancelled", base + dt.timedelta(hours=7 * i),
+             base + dt.timedelta(hours=7 * i, minutes=i) if i % 3 else None) for i in range(60)]
+    trips = spark.createDataFrame(rows, "trip_id long, status string, requested_at timestamp_ntz, completed_at timestamp_ntz")
+    out = trip_reports.over_time(trips, grain).collect()
+    assert sum(r.trips for r in out) == 60
+    assert sum(r.completed_trips for r in out) == 40
+    starts = [r.period_start for r in out]
+    if grain == "week":
+        assert all(s.weekday() == 0 and s.hour == 0 for s in starts)
+    if grain == "month":
+        assert all(s.day == 1 for s in starts)
+    with pytest.raises(ValueError):
+        trip_reports.over_time(trips, "year")

@@ -8,6 +8,7 @@ Trips then swap their texts for lookup ids by joining the written lookups.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripyard.functions.text import clean_name
-from tripyard.operators.keys import insert_if_absent, load_new_keys
+from tripyard.operators.keys import insert_if_absent, staged_new_keys
 from tripyard.operators.rules import Rule, split_valid
 from tripyard.operators.storage import append_table, read_or_empty, write_and_read
 from tripyard.plans.ride_rules import LOADED_RIDES_CTE, loaded_rides
@@ -61,11 +62,19 @@ LOCATIONS = Lookup("locations", "location_id", "city_name", 100)
 PAYMENT_METHODS = Lookup("payment_methods", "payment_method_id", "name", 30)
 
 
+def with_clean_names(loaded: DataFrame) -> DataFrame:
+    """Loaded rides plus their cleaned driver and passenger names."""
+    return loaded.withColumn("_driver_clean", clean_name("driver_name")).withColumn(
+        "_passenger_clean", clean_name("passenger_name")
+    )
+
+
 def lookup_candidates(loaded: DataFrame) -> dict[str, DataFrame]:
-    """Distinct texts for each lookup, in the form the lookup stores them."""
+    """Distinct texts for each lookup, in the form the lookup stores them.
+    ``loaded`` carries the cleaned names (``with_clean_names``)."""
     return {
-        "drivers": loaded.select(clean_name("driver_name").alias("name")).distinct(),
-        "passengers": loaded.select(clean_name("passenger_name").alias("name")).distinct(),
+        "drivers": loaded.select(F.col("_driver_clean").alias("name")).distinct(),
+        "passengers": loaded.select(F.col("_passenger_clean").alias("name")).distinct(),
         "locations": loaded.select(F.col("pickup_city").alias("city_name"))
         .union(loaded.select(F.col("dropoff_city").alias("city_name")))
         .distinct(),
@@ -83,8 +92,9 @@ def update_lookup(spark: SparkSession, lookup: Lookup, candidates: DataFrame, fo
     rules = [Rule(f"length_{lookup.name_column}", F.length(lookup.name_column) <= lookup.max_length)]
     good, bad = split_valid(candidates.where(F.col(lookup.name_column).isNotNull()), rules)
     append_table(bad, f"{folder}/quarantine_{lookup.table}")
-    fresh = load_new_keys(spark, existing, good, [lookup.name_column], lookup.id_column)
-    append_table(fresh.select(lookup.id_column, lookup.name_column), path)
+    fresh, n = staged_new_keys(spark, existing, good, [lookup.name_column], lookup.id_column, f"{folder}/_staging/{lookup.table}")
+    if n:
+        append_table(fresh.select(lookup.id_column, lookup.name_column), path)
     return spark.read.parquet(path)
 
 
@@ -95,8 +105,7 @@ def trips_from_rides(loaded: DataFrame, drivers, passengers, locations, payment_
     drop = locations.select(F.col("location_id").alias("dropoff_location_id"), F.col("city_name").alias("dropoff_city"))
     pay = payment_methods.select("payment_method_id", F.col("name").alias("payment_method"))
     keyed = (
-        loaded.withColumn("_driver_clean", clean_name("driver_name"))
-        .withColumn("_passenger_clean", clean_name("passenger_name"))
+        (loaded if "_driver_clean" in loaded.columns else with_clean_names(loaded))
         .join(d, "_driver_clean")
         .join(p, "_passenger_clean")
         .join(pick, "pickup_city")
@@ -120,9 +129,15 @@ def trips_from_rides(loaded: DataFrame, drivers, passengers, locations, payment_
 
 
 def normalize_rides(spark: SparkSession, loaded: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Write the four lookups, then the trips; returns the written tables."""
+    """Write the four lookups, then the trips; returns the written tables.
+    The lookups are independent, so they load from parallel threads."""
+    if "_driver_clean" not in loaded.columns:
+        loaded = with_clean_names(loaded)
     candidates = lookup_candidates(loaded)
-    written = {lk.table: update_lookup(spark, lk, candidates[lk.table], folder) for lk in (DRIVERS, PASSENGERS, LOCATIONS, PAYMENT_METHODS)}
+    lookups = (DRIVERS, PASSENGERS, LOCATIONS, PAYMENT_METHODS)
+    with ThreadPoolExecutor(max_workers=len(lookups)) as pool:
+        tables = list(pool.map(lambda lk: update_lookup(spark, lk, candidates[lk.table], folder), lookups))
+    written = {lk.table: t for lk, t in zip(lookups, tables)}
     trips = trips_from_rides(loaded, written["drivers"], written["passengers"], written["locations"], written["payment_methods"])
     good, bad = split_valid(trips, [Rule("fare_amount_check", F.col("fare_amount") > 0)])
     append_table(bad, f"{folder}/quarantine_trips")
@@ -134,9 +149,10 @@ def normalize_rides(spark: SparkSession, loaded: DataFrame, folder: str) -> dict
 
 
 def materialized_loaded_rides(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """The loaded rides written once, so the lookups and the trips all read
-    the deduplicated rows instead of repeating the dedupe shuffle."""
-    return write_and_read(loaded_rides(read_table(spark, root, "rides")), f"{folder}/loaded_rides", mode="overwrite")
+    """The loaded rides with cleaned names, written once, so the lookups and
+    the trips all read them instead of repeating the dedupe and the cleaning."""
+    loaded = with_clean_names(loaded_rides(read_table(spark, root, "rides")))
+    return write_and_read(loaded, f"{folder}/loaded_rides", mode="overwrite")
 
 
 def _normalized(spark: SparkSession, root: str, folder: str | None) -> dict[str, DataFrame]:
