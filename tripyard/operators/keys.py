@@ -31,6 +31,18 @@ def insert_if_absent(existing: DataFrame, batch: DataFrame, keys: list[str]) ->
     return batch.join(existing.select(*keys), on=keys, how="left_anti")
 
 
+def insert_if_absent_large(existing: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """``insert_if_absent`` for a small batch against a large table.
+
+    A left anti join can only build its hash table from the existing side,
+    so against a large table it shuffles every stored key. Here the stored
+    keys are first semi-joined to the batch's keys (the small side, which
+    adaptive execution can broadcast), and the batch is then anti-joined to
+    the few matches."""
+    held = existing.select(*keys).join(batch.select(*keys).distinct(), on=keys, how="left_semi")
+    return batch.join(held, on=keys, how="left_anti")
+
+
 def max_key(existing: DataFrame, key_column: str) -> int:
     """Largest key already assigned (0 for an empty table); one scalar."""
     row = existing.agg(F.max(key_column).alias("m")).collect()[0]
@@ -99,16 +111,26 @@ def load_new_keys(spark: SparkSession, existing: DataFrame, candidates: DataFram
 
 
 def staged_new_keys(
-    spark: SparkSession, existing: DataFrame, candidates: DataFrame, natural_keys, key_column, staging: str
+    spark: SparkSession,
+    existing: DataFrame,
+    candidates: DataFrame,
+    natural_keys,
+    key_column,
+    staging: str,
+    keys_from: DataFrame | None = None,
 ) -> tuple[DataFrame, int]:
     """Like ``load_new_keys``, but the new rows are first written to
     ``staging`` and read back, so counting them and numbering them do not
-    recompute the anti join. Returns (keyed rows, number of new rows)."""
-    fresh = insert_if_absent(existing, candidates, natural_keys)
+    recompute the absent check. ``existing`` is what the candidates are
+    checked against (it may be pruned to where matches can be); new keys
+    start above the maximum of ``keys_from`` (default ``existing``).
+    Returns (keyed rows, number of new rows)."""
+    fresh = insert_if_absent_large(existing, candidates, natural_keys)
     fresh.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
     n = staged.count()
     if n == 0:
         return staged.withColumn(key_column, F.lit(None).cast("bigint")), 0
     buckets = max(16, -(-n // ROWS_PER_KEY_BUCKET))
-    return assign_surrogate_keys(staged, natural_keys, key_column, max_key(existing, key_column), buckets), n
+    start = max_key(keys_from if keys_from is not None else existing, key_column)
+    return assign_surrogate_keys(staged, natural_keys, key_column, start, buckets), n

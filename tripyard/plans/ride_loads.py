@@ -6,16 +6,44 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripyard.operators.keys import first_per_key
 from tripyard.operators.rules import broken_rules
 from tripyard.operators.storage import append_table, path_exists, write_and_read
 from tripyard.plans.ride_rules import LOADED_RIDES_CTE, RIDE_VALID_SQL, file_rules, loaded_rides, split_rides
-from tripyard.schemas import RIDE_COLUMNS
+from tripyard.schemas import RIDE_COLUMNS, RIDE_SCHEMA
 from tripyard.sources.ride_files import read_ride_files
 
 AUDIT_COLUMNS = ["filename", "batch_date", "row_count", "processed_at"]
 
+# Ride ids per storage block of an appended rides table. Ride ids grow over
+# time, so a day's files touch few blocks and a redelivery check reads only
+# those partitions.
+RIDE_BLOCK_SIZE = 1_000_000
+TARGET_SCHEMA = T.StructType(list(RIDE_SCHEMA.fields) + [T.StructField("ride_block", T.LongType())])
+
+
+def ride_block(ride_id: str = "ride_id") -> F.Column:
+    return F.floor(F.col(ride_id) / F.lit(RIDE_BLOCK_SIZE)).cast("bigint")
+
+
+def read_blocked_rides(spark: SparkSession, path: str) -> DataFrame:
+    """An appended rides table (partitioned by ride_block), table columns only."""
+    return spark.read.schema(TARGET_SCHEMA).parquet(path).select(*RIDE_COLUMNS)
+
+
+def append_new_rides(spark: SparkSession, rides: DataFrame, target: str) -> None:
+    """Append rides whose ride_id the target does not hold yet. Only the
+    target partitions of the blocks these rides fall in are read; the list
+    of blocks is short, bounded by the rides given."""
+    new_rows = rides.select(*RIDE_COLUMNS).withColumn("ride_block", ride_block())
+    if path_exists(spark, target):
+        blocks = [r[0] for r in new_rows.select("ride_block").distinct().collect()]
+        stored = spark.read.schema(TARGET_SCHEMA).parquet(target).where(F.col("ride_block").isin(blocks))
+        new_rows = new_rows.join(stored.select("ride_block", "ride_id"), ["ride_block", "ride_id"], "left_anti")
+    append_table(new_rows, target, partition_by=["ride_block"])
+
 
 def batch_date(filename_col) -> F.Column:
     """The date spelled by the eight digits of ``rides_YYYYMMDD.csv``."""
@@ -72,9 +100,7 @@ def load_whole_files(spark: SparkSession, folder: str, target: str, audit: str)
     accepted_files = report.where("accepted").select(F.col("filename").alias("source_file"))
     accepted_rows = flagged.join(accepted_files, "source_file", "left_semi").select(*RIDE_COLUMNS, "source_file")
     first = first_per_key(accepted_rows, ["ride_id"], ["source_file"] + RIDE_COLUMNS[1:]).select(*RIDE_COLUMNS)
-    if path_exists(spark, target):
-        first = first.join(spark.read.parquet(target).select("ride_id"), "ride_id", "left_anti")
-    append_table(first, target)
+    append_new_rides(spark, first, target)
     audit_rows = report.where("accepted").select(
         "filename",
         batch_date(F.col("filename")).alias("batch_date"),

@@ -253,8 +253,19 @@ def load_fact(spark: SparkSession, wh: Warehouse, extract: DataFrame) -> tuple[i
 
     good = fact_measures(resolved.where(F.col("reason").isNull()))
     fact_path = wh.path("fact_trips")
-    existing = spark.read.parquet(fact_path).select("trip_key", "source_trip_id") if path_exists(spark, fact_path) else spark.createDataFrame([], "trip_key bigint, source_trip_id bigint")
-    fresh, inserted = staged_new_keys(spark, existing, good, ["source_trip_id"], "trip_key", f"{wh.root}/_staging/fact")
+    if path_exists(spark, fact_path):
+        stored = spark.read.parquet(fact_path)
+        # Stored facts of these trips can only sit in months from the
+        # extract's first month on: older month partitions are not read.
+        first_month = resolved.agg(F.min((F.col("date_key") / 100).cast("int"))).collect()[0][0]
+        candidates = stored if first_month is None else stored.where(F.col("month_key") >= first_month)
+        existing, keys_from = candidates.select("trip_key", "source_trip_id"), stored.select("trip_key")
+    else:
+        existing = spark.createDataFrame([], "trip_key bigint, source_trip_id bigint")
+        keys_from = existing
+    fresh, inserted = staged_new_keys(
+        spark, existing, good, ["source_trip_id"], "trip_key", f"{wh.root}/_staging/fact", keys_from=keys_from
+    )
     if inserted:
         rows = fresh.select(*FACT_COLUMNS).withColumn("month_key", (F.col("date_key") / 100).cast("int"))
         append_table(rows, fact_path, partition_by=["month_key"])

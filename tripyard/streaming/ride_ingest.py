@@ -34,9 +34,9 @@ from pyspark.sql import types as T
 
 from tripyard.operators.keys import first_per_key
 from tripyard.operators.storage import append_table, path_exists, write_and_read
-from tripyard.plans.ride_loads import batch_date, quarantine_rows
+from tripyard.plans.ride_loads import append_new_rides, batch_date, quarantine_rows, read_blocked_rides
 from tripyard.plans.ride_rules import split_rides
-from tripyard.schemas import RIDE_COLUMNS, RIDE_SCHEMA
+from tripyard.schemas import RIDE_COLUMNS
 from tripyard.sources.ride_files import RIDE_FILE_GLOB, read_ride_files
 
 
@@ -51,14 +51,6 @@ LISTING_SCHEMA = T.StructType(
 )
 
 
-# Ride ids per storage block of the target table.
-RIDE_BLOCK_SIZE = 1_000_000
-
-
-def ride_block(ride_id: str = "ride_id") -> F.Column:
-    return F.floor(F.col(ride_id) / F.lit(RIDE_BLOCK_SIZE)).cast("bigint")
-
-
 @dataclass(frozen=True)
 class IngestPaths:
     landing: str
@@ -96,13 +88,7 @@ def process_batch(spark: SparkSession, files: DataFrame, paths: IngestPaths) ->
     append_table(quarantined, paths.quarantine)
 
     first = first_per_key(valid.select(*RIDE_COLUMNS, "source_file"), ["ride_id"], ["source_file"] + RIDE_COLUMNS[1:])
-    new_rows = first.select(*RIDE_COLUMNS).withColumn("ride_block", ride_block())
-    if path_exists(spark, paths.target):
-        # The blocks this batch touches: a short list, bounded by the batch.
-        blocks = [r[0] for r in new_rows.select("ride_block").distinct().collect()]
-        stored = read_target(spark, paths).where(F.col("ride_block").isin(blocks)).select("ride_block", "ride_id")
-        new_rows = new_rows.join(stored, ["ride_block", "ride_id"], "left_anti")
-    append_table(new_rows, paths.target, partition_by=["ride_block"])
+    append_new_rides(spark, first, paths.target)
 
     counts = rows.groupBy(F.col("source_file").alias("filename")).agg(F.count(F.lit(1)).alias("_n"))
     audit_rows = names.join(counts, "filename", "left").select(
@@ -135,15 +121,8 @@ def ingest_new_files(spark: SparkSession, paths: IngestPaths, max_files_per_trig
         raise query.exception()
 
 
-TARGET_SCHEMA = T.StructType(list(RIDE_SCHEMA.fields) + [T.StructField("ride_block", T.LongType())])
-
-
-def read_target(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    return spark.read.schema(TARGET_SCHEMA).parquet(paths.target)
-
-
 def read_rides(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    return read_target(spark, paths).select(*RIDE_COLUMNS)
+    return read_blocked_rides(spark, paths.target)
 
 
 def read_audit(spark: SparkSession, paths: IngestPaths) -> DataFrame:
