@@ -22,7 +22,7 @@ def skewed_trips(spark, n=3000, seed=7):
         # few distinct seconds so equal timestamps occur within a driver
         ts = base + dt.timedelta(days=rnd.randint(0, 40), seconds=rnd.randint(0, 3) * 3600)
         fare = Decimal(rnd.randint(0, 400)) / 4
-        rows.append((i, driver, ts, fare))
+        rows.append((i, driver, None if rnd.random() < 0.01 else ts, fare))
     return spark.createDataFrame(rows, "trip_id long, driver_id long, requested_at timestamp_ntz, fare_amount decimal(10,2)")
 
 

@@ -8,10 +8,11 @@ per-chunk counts and sums are turned into offsets on the much smaller
 (group, day) table, and the offsets join back. Neighbouring rows are
 fetched by joining on (group, position), a key with no repeats.
 
-Groups are keyed by ``struct(group IS NULL, group)`` so a NULL group is a
-group of its own while the joins stay plain equi-joins: the join back on
-(group key, day) then reuses the hash partitioning of the chunk windows
-instead of shuffling the rows again.
+Groups are keyed by two plain columns, ``group IS NULL`` and the group
+with NULL replaced by a filler value, so a NULL group is a group of its
+own while the joins stay plain equi-joins on primitive columns: the join
+back on (group key, day) then reuses the hash partitioning of the chunk
+windows instead of shuffling the rows again.
 """
 
 from __future__ import annotations
@@ -19,13 +20,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-GROUP_KEY = "_gkey"
+GROUP_KEY = ["_gnull", "_gval"]
+# Chunk of rows whose ordering time is NULL; it sorts before every day.
+NULL_CHUNK = "0001-01-01"
+
+
+def _chunk(ts: str):
+    return F.coalesce(F.to_date(ts), F.lit(NULL_CHUNK).cast("date"))
 
 
 def _with_group_key(df: DataFrame, group: str) -> DataFrame:
-    if GROUP_KEY in df.columns:
+    if all(c in df.columns for c in GROUP_KEY):
         return df
-    return df.withColumn(GROUP_KEY, F.struct(F.col(group).isNull().alias("is_null"), F.col(group).alias("value")))
+    dtype = dict(df.dtypes)[group]
+    filler = F.lit("") if dtype == "string" else F.lit(0).cast(dtype)
+    return df.withColumn("_gnull", F.col(group).isNull()).withColumn("_gval", F.coalesce(F.col(group), filler))
 
 
 def with_positions(
@@ -42,12 +51,12 @@ def with_positions(
     ``ts`` then ``tiebreak``. With ``value``, also add the running sum of
     ``value`` over rows up to this one (``rows_prefix``) and over rows with
     ``ts`` at or before this one's (``range_prefix``, equal times share).
-    The output keeps the group key column ``_gkey`` for later joins."""
-    chunked = _with_group_key(df, group).withColumn("_chunk", F.to_date(ts))
-    rows_w = Window.partitionBy(GROUP_KEY, "_chunk").orderBy(
+    The output keeps the group key columns ``_gnull``, ``_gval`` for later joins."""
+    chunked = _with_group_key(df, group).withColumn("_chunk", _chunk(ts))
+    rows_w = Window.partitionBy(*GROUP_KEY, "_chunk").orderBy(
         F.col(ts).asc_nulls_first(), F.col(tiebreak).asc_nulls_first()
     )
-    range_w = Window.partitionBy(GROUP_KEY, "_chunk").orderBy(F.col(ts).asc_nulls_first())
+    range_w = Window.partitionBy(*GROUP_KEY, "_chunk").orderBy(F.col(ts).asc_nulls_first())
     local = chunked.withColumn("_local_pos", F.row_number().over(rows_w))
     stats = [F.count(F.lit(1)).alias("_chunk_rows")]
     if value is not None:
@@ -55,15 +64,15 @@ def with_positions(
             "_local_rows_sum", F.sum(value).over(rows_w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         ).withColumn("_local_range_sum", F.sum(value).over(range_w))
         stats.append(F.sum(value).alias("_chunk_sum"))
-    before = Window.partitionBy(GROUP_KEY).orderBy(F.col("_chunk").asc_nulls_first()).rowsBetween(
+    before = Window.partitionBy(*GROUP_KEY).orderBy(F.col("_chunk").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = chunked.groupBy(GROUP_KEY, "_chunk").agg(*stats)
+    offsets = chunked.groupBy(*GROUP_KEY, "_chunk").agg(*stats)
     offset_cols = [F.coalesce(F.sum("_chunk_rows").over(before), F.lit(0)).alias("_pos_offset")]
     if value is not None:
         offset_cols.append(F.coalesce(F.sum("_chunk_sum").over(before), F.lit(0)).alias("_sum_offset"))
-    offsets = offsets.select(GROUP_KEY, "_chunk", *offset_cols)
-    joined = local.join(offsets, [GROUP_KEY, "_chunk"], "inner")
+    offsets = offsets.select(*GROUP_KEY, "_chunk", *offset_cols)
+    joined = local.join(offsets, [*GROUP_KEY, "_chunk"], "inner")
     out = joined.withColumn(position, (F.col("_pos_offset") + F.col("_local_pos")).cast("bigint"))
     if value is not None:
         out = out.withColumn(rows_prefix, F.col("_sum_offset") + F.col("_local_rows_sum")).withColumn(
@@ -79,9 +88,9 @@ def value_at_offset(
     group (negative for earlier), NULL past either end."""
     keyed = _with_group_key(df, group)
     other = keyed.select(
-        F.col(GROUP_KEY), (F.col(position) - F.lit(offset)).alias(position), F.col(value).alias(alias)
+        *GROUP_KEY, (F.col(position) - F.lit(offset)).alias(position), F.col(value).alias(alias)
     )
-    return keyed.join(other, [GROUP_KEY, position], "left")
+    return keyed.join(other, [*GROUP_KEY, position], "left")
 
 
 def with_neighbours(
@@ -92,29 +101,29 @@ def with_neighbours(
     chunk, with a chunk's first and last rows taking the last value of the
     preceding chunk and the first value of the following one from the
     (group, day) table. One join, on the chunk windows' partitioning."""
-    chunked = _with_group_key(df, group).withColumn("_chunk", F.to_date(ts))
+    chunked = _with_group_key(df, group).withColumn("_chunk", _chunk(ts))
     order = [F.col(ts).asc_nulls_first(), F.col(tiebreak).asc_nulls_first()]
-    w = Window.partitionBy(GROUP_KEY, "_chunk").orderBy(*order)
+    w = Window.partitionBy(*GROUP_KEY, "_chunk").orderBy(*order)
     local = (
         chunked.withColumn("_lpos", F.row_number().over(w))
         .withColumn("_lprev", F.lag(value).over(w))
         .withColumn("_lnext", F.lead(value).over(w))
     )
     rank = F.struct(F.col(ts).isNotNull().alias("k0"), F.col(ts).alias("k1"), F.col(tiebreak).isNotNull().alias("k2"), F.col(tiebreak).alias("k3"))
-    chunks = chunked.groupBy(GROUP_KEY, "_chunk").agg(
+    chunks = chunked.groupBy(*GROUP_KEY, "_chunk").agg(
         F.count(F.lit(1)).alias("_crows"),
         F.min_by(F.col(value), rank).alias("_cfirst"),
         F.max_by(F.col(value), rank).alias("_clast"),
     )
-    cw = Window.partitionBy(GROUP_KEY).orderBy(F.col("_chunk").asc_nulls_first())
+    cw = Window.partitionBy(*GROUP_KEY).orderBy(F.col("_chunk").asc_nulls_first())
     edges = chunks.select(
-        GROUP_KEY,
+        *GROUP_KEY,
         "_chunk",
         "_crows",
         F.lag("_clast").over(cw).alias("_before"),
         F.lead("_cfirst").over(cw).alias("_after"),
     )
-    joined = local.join(edges, [GROUP_KEY, "_chunk"], "inner")
+    joined = local.join(edges, [*GROUP_KEY, "_chunk"], "inner")
     return joined.withColumn(
         prev_alias, F.when(F.col("_lpos") == 1, F.col("_before")).otherwise(F.col("_lprev"))
     ).withColumn(

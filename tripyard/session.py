@@ -19,10 +19,27 @@ RECOMMENDED_CONF = {
 }
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the runtime SQL settings the jobs assume."""
+# Target size of one shuffle partition and one input split on a cluster.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> int:
+    """Initial shuffle partition count for an input of ``input_bytes``:
+    enough that no partition outgrows executor memory; adaptive execution
+    coalesces the small ones at run time."""
+    return max(8, -(-int(input_bytes) // partition_bytes))
+
+
+def apply_recommended_conf(spark: SparkSession, input_bytes: int | None = None) -> None:
+    """Set the runtime SQL settings the jobs assume. With ``input_bytes``
+    (the size of the largest table a job reads), also size the shuffle
+    partitions and input splits for it."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
+    if input_bytes is not None:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions_for(input_bytes)))
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(PARTITION_BYTES))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(PARTITION_BYTES))
 
 
 def checkpoint_root(spark: SparkSession) -> str:
