@@ -21,6 +21,8 @@ AUDIT_COLUMNS = ["filename", "batch_date", "row_count", "processed_at"]
 # time, so a day's files touch few blocks and a redelivery check reads only
 # those partitions.
 RIDE_BLOCK_SIZE = 1_000_000
+# Above this many touched blocks the check reads the whole target instead.
+MAX_PRUNED_BLOCKS = 10_000
 TARGET_SCHEMA = T.StructType(list(RIDE_SCHEMA.fields) + [T.StructField("ride_block", T.LongType())])
 
 
@@ -39,9 +41,14 @@ def append_new_rides(spark: SparkSession, rides: DataFrame, target: str) -> None
     of blocks is short, bounded by the rides given."""
     new_rows = rides.select(*RIDE_COLUMNS).withColumn("ride_block", ride_block())
     if path_exists(spark, target):
-        blocks = [r[0] for r in new_rows.select("ride_block").distinct().collect()]
-        stored = spark.read.schema(TARGET_SCHEMA).parquet(target).where(F.col("ride_block").isin(blocks))
-        new_rows = new_rows.join(stored.select("ride_block", "ride_id"), ["ride_block", "ride_id"], "left_anti")
+        touched = new_rows.select("ride_block").distinct().limit(MAX_PRUNED_BLOCKS + 1)
+        blocks = [r[0] for r in touched.collect()]
+        stored = spark.read.schema(TARGET_SCHEMA).parquet(target)
+        if len(blocks) <= MAX_PRUNED_BLOCKS:
+            stored = stored.where(F.col("ride_block").isin(blocks))
+        keys = new_rows.select("ride_block", "ride_id")
+        held = stored.select("ride_block", "ride_id").join(keys, ["ride_block", "ride_id"], "left_semi")
+        new_rows = new_rows.join(held, ["ride_block", "ride_id"], "left_anti")
     append_table(new_rows, target, partition_by=["ride_block"])
 
 
