@@ -1,8 +1,10 @@
 """Daily ride CSV files (``rides_YYYYMMDD.csv``).
 
 Files carry a header row and the twelve ride columns in table order; an
-empty field is NULL. They are always read with the declared schema, never
-inferred, and the carrying file's name becomes ``source_file``.
+empty field is NULL. Spark's CSV reader also reads a quoted empty field
+(``""``) as NULL, so an empty text cannot be told apart from a missing one.
+Files are always read with the declared schema, never inferred, and the
+carrying file's name becomes ``source_file``.
 """
 
 from __future__ import annotations
