@@ -170,3 +170,33 @@ def test_trips_over_time_grains(spark, grain):
         assert all(s.day == 1 for s in starts)
     with pytest.raises(ValueError):
         trip_reports.over_time(trips, "year")
+
+
+def test_unit_load_rejects_a_unit_whole(spark, scratch):
+    from tripyard.plans.changes import load_units
+    from tripyard.schemas import DRIVER_SCHEMA, TRIP_COLUMNS
+
+    drivers = spark.createDataFrame([(1, "Old", None, None, "active", T0)], DRIVER_SCHEMA)
+    trips = spark.createDataFrame([], "trip_id long, driver_id long")
+    d_rows = spark.createDataFrame(
+        [(10, "2", "Ramesh", None, None, "active", "2024-01-01 00:00:00"), (11, "3", "Anita", None, None, "active", "2024-01-01 00:00:00")],
+        "unit_id long, " + ", ".join(f"{c} string" for c in DRIVER_SCHEMA.fieldNames()),
+    )
+
+    def trip(unit, trip_id, driver, fare, rating):
+        values = {c: None for c in TRIP_COLUMNS}
+        values.update(trip_id=str(trip_id), driver_id=str(driver), passenger_id="1", pickup_location_id="1", dropoff_location_id="2",
+                      base_fare=fare, tip_amount="0", discount_amount="0", surge_multiplier="1", distance_km="1",
+                      status="completed", requested_at="2024-01-02 00:00:00", completed_at="2024-01-02 00:10:00", driver_rating=rating)
+        return (unit, *[values[c] for c in TRIP_COLUMNS])
+
+    t_rows = spark.createDataFrame(
+        [trip(10, 100, 2, "250", "4.5"), trip(10, 101, 2, "250", "4.0"), trip(11, 102, 3, "250", "99"), trip(11, 103, 3, "-250", "4.0")],
+        "unit_id long, " + ", ".join(f"{c} string" for c in TRIP_COLUMNS),
+    )
+    report = {r.unit_id: (r.accepted, r.rows, r.bad_rows) for r in load_units(spark, d_rows, t_rows, drivers, trips, scratch).collect()}
+    assert report == {10: (True, 3, 0), 11: (False, 3, 2)}
+    assert [r.driver_id for r in spark.read.parquet(f"{scratch}/drivers").collect()] == [2]
+    assert sorted(r.trip_id for r in spark.read.parquet(f"{scratch}/trips").collect()) == [100, 101]
+    rules = {r.row_id: list(r.broken) for r in spark.read.parquet(f"{scratch}/rejected_rows").collect()}
+    assert "driver_rating_type" in rules[102] and "base_fare_check" in rules[103]

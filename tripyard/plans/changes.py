@@ -102,21 +102,29 @@ def retire_payment_method(spark: SparkSession, root: str, payment_method_id=None
 
 
 def typed_columns(text_rows: DataFrame, schema: T.StructType):
-    """Cast text columns to the declared types. Returns the typed rows and
-    rules that flag a value that was given but does not fit its type
-    (``99`` for decimal(2,1), ``abc`` for a number)."""
+    """Cast text columns to the declared types. Returns the columns to
+    select - each typed value plus a ``_typeerr_<column>`` flag computed
+    from the raw text - and the rules that reject a value that was given
+    but does not fit its type (``99`` for decimal(2,1), ``abc`` for a
+    number)."""
     cols, rules = [], []
     for field in schema.fields:
         if field.name not in text_rows.columns:
             continue
         raw = F.col(field.name)
-        typed = raw.try_cast(field.dataType) if field.dataType != T.StringType() else raw
-        cols.append(typed.alias(field.name))
-        if field.dataType != T.StringType():
-            rules.append(Rule(f"{field.name}_type", ~(raw.isNotNull() & raw.try_cast(field.dataType).isNull())))
+        if field.dataType == T.StringType():
+            cols.append(raw.alias(field.name))
+            continue
+        typed = raw.try_cast(field.dataType)
+        cols += [typed.alias(field.name), (raw.isNotNull() & typed.isNull()).alias(f"_typeerr_{field.name}")]
+        rules.append(Rule(f"{field.name}_type", ~F.col(f"_typeerr_{field.name}")))
     return cols, rules
 
 
+def _drop_flags(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith("_typeerr_")], "_exists", "_copies")
+
+
 def _id_reuse_rules(rows: DataFrame, id_col: str, existing: DataFrame):
     """Flag ids already stored or repeated within the batch."""
     taken = existing.select(F.col(id_col).alias("_taken")).distinct().withColumn("_exists", F.lit(True))
@@ -133,18 +141,18 @@ def check_unit_rows(driver_rows: DataFrame, trip_rows: DataFrame, drivers: DataF
     """Validate a batch of units given as text; returns (drivers with
     ``broken``, trips with ``broken``), both still carrying ``unit_id``."""
     d_cols, d_type_rules = typed_columns(driver_rows, DRIVER_SCHEMA)
-    d_typed = driver_rows.select("unit_id", *d_cols, *[F.col(c).alias(f"_raw_{c}") for c in ("driver_id",)])
+    d_typed = driver_rows.select("unit_id", *d_cols)
     d_checked, d_id_rules = _id_reuse_rules(d_typed, "driver_id", drivers)
     d_rules = d_type_rules + d_id_rules + fleet_rules()["drivers"] + [
         Rule(f"{c}_not_null", F.col(c).isNotNull()) for c in ("driver_id", "name", "status", "joined_at")
     ]
-    d_out = d_checked.withColumn("broken", broken_rules(d_rules)).drop("_exists", "_copies", "_raw_driver_id")
+    d_out = _drop_flags(d_checked.withColumn("broken", broken_rules(d_rules)))
 
     t_cols, t_type_rules = typed_columns(trip_rows, TRIP_SCHEMA)
     t_typed = trip_rows.select("unit_id", *t_cols)
     t_checked, t_id_rules = _id_reuse_rules(t_typed, "trip_id", trips)
     t_rules = t_type_rules + t_id_rules + trip_rules()
-    t_out = t_checked.withColumn("broken", broken_rules(t_rules)).drop("_exists", "_copies")
+    t_out = _drop_flags(t_checked.withColumn("broken", broken_rules(t_rules)))
     return d_out, t_out
 
 
