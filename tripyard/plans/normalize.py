@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripyard.functions.text import clean_name
-from tripyard.operators.keys import insert_if_absent, staged_new_keys
+from tripyard.operators.keys import insert_if_absent_large, staged_new_keys
 from tripyard.operators.rules import Rule, split_valid
 from tripyard.operators.storage import append_table, read_or_empty, write_and_read
 from tripyard.plans.ride_rules import LOADED_RIDES_CTE, loaded_rides
@@ -142,7 +142,7 @@ def normalize_rides(spark: SparkSession, loaded: DataFrame, folder: str) -> dict
     good, bad = split_valid(trips, [Rule("fare_amount_check", F.col("fare_amount") > 0)])
     append_table(bad, f"{folder}/quarantine_trips")
     path = f"{folder}/trips"
-    fresh = insert_if_absent(read_or_empty(spark, path, TRIP_TABLE_SCHEMA), good, ["trip_id"])
+    fresh = insert_if_absent_large(read_or_empty(spark, path, TRIP_TABLE_SCHEMA), good, ["trip_id"])
     append_table(fresh, path)
     written["trips"] = spark.read.parquet(path)
     return written

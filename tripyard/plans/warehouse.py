@@ -59,7 +59,11 @@ class Warehouse:
 
 
 def _as_of(as_of) -> F.Column:
-    return F.localtimestamp() if as_of is None else F.lit(as_of).cast("timestamp_ntz")
+    if as_of is None:
+        return F.localtimestamp()
+    if hasattr(as_of, "isoformat"):
+        as_of = as_of.isoformat(sep=" ")
+    return F.lit(as_of).cast("timestamp_ntz")
 
 
 def tenure_bucket(joined_at: F.Column, as_of) -> F.Column:
@@ -177,9 +181,17 @@ def high_water_mark(spark: SparkSession, wh: Warehouse):
 EXTRACT_COLUMNS = [c for c in TRIP_COLUMNS if c != "vehicle_id"]
 
 
+def _ntz_literal(value) -> F.Column:
+    """A zone-free timestamp literal. Python datetimes are passed as text
+    so the Python process's time zone cannot shift them."""
+    if hasattr(value, "isoformat"):
+        value = value.isoformat(sep=" ")
+    return F.lit(value).cast("timestamp_ntz")
+
+
 def extract_after(trips: DataFrame, cancellations: DataFrame, mark) -> DataFrame:
     """Trips strictly after the mark (all when None) with who cancelled."""
-    picked = trips if mark is None else trips.where(F.col("requested_at") > F.lit(mark).cast("timestamp_ntz"))
+    picked = trips if mark is None else trips.where(F.col("requested_at") > _ntz_literal(mark))
     who = cancellations.select("trip_id", "cancelled_by")
     return picked.join(who, "trip_id", "left").select(*EXTRACT_COLUMNS, "cancelled_by")
 
