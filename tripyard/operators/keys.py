@@ -45,6 +45,8 @@ def insert_if_absent_large(existing: DataFrame, batch: DataFrame, keys: list[str
 
 def max_key(existing: DataFrame, key_column: str) -> int:
     """Largest key already assigned (0 for an empty table); one scalar."""
+    if existing.isEmpty():
+        return 0
     row = existing.agg(F.max(key_column).alias("m")).collect()[0]
     return int(row["m"]) if row["m"] is not None else 0
 

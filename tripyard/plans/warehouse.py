@@ -150,14 +150,16 @@ def ensure_calendar(spark: SparkSession, wh: Warehouse) -> None:
 def load_dimensions(spark: SparkSession, root: str, wh: Warehouse, as_of=None) -> dict[str, int]:
     """Load the five dimensions. They are independent, so their Spark jobs
     are submitted from parallel threads and share the executors."""
-    ensure_calendar(spark, wh)
 
     def one(spec):
         table, natural, key, source, build = spec
         return table, load_dimension(spark, wh, build(read_table(spark, root, source), as_of), natural, key, table)
 
-    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
-        return dict(pool.map(one, DIMENSIONS))
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS) + 1) as pool:
+        calendar = pool.submit(ensure_calendar, spark, wh)
+        counts = dict(pool.map(one, DIMENSIONS))
+        calendar.result()
+    return counts
 
 
 # ------------------------------------------------------------------ fact
@@ -256,13 +258,26 @@ def load_fact(spark: SparkSession, wh: Warehouse, extract: DataFrame) -> tuple[i
     """Append resolvable new trips to the fact (partitioned by month) and
     the others to ``fact_rejects``; returns (inserted, skipped)."""
     resolved = write_and_read(resolve_keys(spark, wh, extract), f"{wh.root}/_staging/resolved", mode="overwrite")
-    rejects = resolved.where(F.col("reason").isNotNull()).select("trip_id", "reason")
-    skipped = rejects.count()
-    rej_path = wh.path("fact_rejects")
-    if path_exists(spark, rej_path):
-        rejects = rejects.join(spark.read.parquet(rej_path).select("trip_id"), "trip_id", "left_anti")
-    append_table(rejects, rej_path)
 
+    def write_rejects() -> int:
+        rejects = resolved.where(F.col("reason").isNotNull()).select("trip_id", "reason")
+        skipped = rejects.count()
+        rej_path = wh.path("fact_rejects")
+        if path_exists(spark, rej_path):
+            rejects = rejects.join(spark.read.parquet(rej_path).select("trip_id"), "trip_id", "left_anti")
+        append_table(rejects, rej_path)
+        return skipped
+
+    # Rejects and facts are written by independent jobs from parallel threads.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        rejected = pool.submit(write_rejects)
+        inserted = _insert_facts(spark, wh, resolved)
+        skipped = rejected.result()
+    return inserted, skipped
+
+
+def _insert_facts(spark: SparkSession, wh: Warehouse, resolved: DataFrame) -> int:
+    """Append the resolved trips not yet in the fact; returns how many."""
     good = fact_measures(resolved.where(F.col("reason").isNull()))
     fact_path = wh.path("fact_trips")
     if path_exists(spark, fact_path):
@@ -281,7 +296,7 @@ def load_fact(spark: SparkSession, wh: Warehouse, extract: DataFrame) -> tuple[i
     if inserted:
         rows = fresh.select(*FACT_COLUMNS).withColumn("month_key", (F.col("date_key") / 100).cast("int"))
         append_table(rows, fact_path, partition_by=["month_key"])
-    return inserted, skipped
+    return inserted
 
 
 def read_fact(spark: SparkSession, wh: Warehouse) -> DataFrame:
