@@ -5,6 +5,7 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -26,9 +27,10 @@ def skewed_trips(spark, n=3000, seed=7):
     return spark.createDataFrame(rows, "trip_id long, driver_id long, requested_at timestamp_ntz, fare_amount decimal(10,2)")
 
 
-def test_positions_and_running_sums_match_windows(spark):
+@pytest.mark.parametrize("chunk", ["day", "hour"])
+def test_positions_and_running_sums_match_windows(spark, chunk):
     df = skewed_trips(spark)
-    ours = with_positions(df, "driver_id", "requested_at", "trip_id", value="fare_amount")
+    ours = with_positions(df, "driver_id", "requested_at", "trip_id", value="fare_amount", chunk=chunk)
     rows_w = Window.partitionBy("driver_id").orderBy("requested_at", "trip_id")
     range_w = Window.partitionBy("driver_id").orderBy("requested_at")
     plain = df.select(
@@ -51,9 +53,10 @@ def test_neighbours_match_lag_and_lead(spark):
     assert {r.trip_id: (r.prev, r.next) for r in both.collect()} == {r.trip_id: (r.prev, r.next) for r in plain.collect()}
 
 
-def test_chunked_lag_and_lead_match_windows(spark):
+@pytest.mark.parametrize("chunk", ["day", "hour"])
+def test_chunked_lag_and_lead_match_windows(spark, chunk):
     df = skewed_trips(spark)
-    ours = with_neighbours(df, "driver_id", "requested_at", "trip_id", "fare_amount", "prev", "next")
+    ours = with_neighbours(df, "driver_id", "requested_at", "trip_id", "fare_amount", "prev", "next", chunk=chunk)
     w = Window.partitionBy("driver_id").orderBy("requested_at", "trip_id")
     plain = df.select("trip_id", F.lag("fare_amount").over(w).alias("prev"), F.lead("fare_amount").over(w).alias("next"))
     assert {r.trip_id: (r.prev, r.next) for r in ours.collect()} == {r.trip_id: (r.prev, r.next) for r in plain.collect()}

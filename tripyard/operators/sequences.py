@@ -21,12 +21,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 GROUP_KEY = ["_gnull", "_gval"]
-# Chunk of rows whose ordering time is NULL; it sorts before every day.
-NULL_CHUNK = "0001-01-01"
+# Chunk of rows whose ordering time is NULL; it sorts before every other.
+NULL_CHUNK = "0001-01-01 00:00:00"
+CHUNK_UNITS = ("day", "hour")
 
 
-def _chunk(ts: str):
-    return F.coalesce(F.to_date(ts), F.lit(NULL_CHUNK).cast("date"))
+def _chunk(ts: str, unit: str = "day"):
+    """The chunk of a row: its day (or hour) of ``ts``, zone-free. A finer
+    unit splits a group that is hot even within one day."""
+    if unit not in CHUNK_UNITS:
+        raise ValueError(f"chunk unit must be one of {CHUNK_UNITS}")
+    start = F.date_trunc(unit, F.col(ts)).cast("timestamp_ntz")
+    return F.coalesce(start, F.lit(NULL_CHUNK).cast("timestamp_ntz"))
 
 
 def _with_group_key(df: DataFrame, group: str) -> DataFrame:
@@ -46,13 +52,15 @@ def with_positions(
     position: str = "_pos",
     rows_prefix: str = "_rows_prefix",
     range_prefix: str = "_range_prefix",
+    chunk: str = "day",
 ) -> DataFrame:
     """Add the 1-based position of each row within its group, ordered by
     ``ts`` then ``tiebreak``. With ``value``, also add the running sum of
     ``value`` over rows up to this one (``rows_prefix``) and over rows with
     ``ts`` at or before this one's (``range_prefix``, equal times share).
-    The output keeps the group key columns ``_gnull``, ``_gval`` for later joins."""
-    chunked = _with_group_key(df, group).withColumn("_chunk", _chunk(ts))
+    The output keeps the group key columns ``_gnull``, ``_gval`` for later joins.
+    ``chunk`` is the cut, "day" or "hour"."""
+    chunked = _with_group_key(df, group).withColumn("_chunk", _chunk(ts, chunk))
     rows_w = Window.partitionBy(*GROUP_KEY, "_chunk").orderBy(
         F.col(ts).asc_nulls_first(), F.col(tiebreak).asc_nulls_first()
     )
@@ -94,14 +102,14 @@ def value_at_offset(
 
 
 def with_neighbours(
-    df: DataFrame, group: str, ts: str, tiebreak: str, value: str, prev_alias: str, next_alias: str
+    df: DataFrame, group: str, ts: str, tiebreak: str, value: str, prev_alias: str, next_alias: str, chunk: str = "day"
 ) -> DataFrame:
     """Add the previous and next ``value`` within the group, ordered by
     ``ts`` then ``tiebreak``: ``lag`` and ``lead`` inside each (group, day)
     chunk, with a chunk's first and last rows taking the last value of the
     preceding chunk and the first value of the following one from the
     (group, day) table. One join, on the chunk windows' partitioning."""
-    chunked = _with_group_key(df, group).withColumn("_chunk", _chunk(ts))
+    chunked = _with_group_key(df, group).withColumn("_chunk", _chunk(ts, chunk))
     order = [F.col(ts).asc_nulls_first(), F.col(tiebreak).asc_nulls_first()]
     w = Window.partitionBy(*GROUP_KEY, "_chunk").orderBy(*order)
     local = (
