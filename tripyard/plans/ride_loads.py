@@ -10,17 +10,18 @@ from pyspark.sql import types as T
 
 from tripyard.operators.keys import first_per_key
 from tripyard.operators.rules import broken_rules
-from tripyard.operators.storage import append_table, path_exists, write_and_read
+from tripyard.operators.storage import append_table, path_exists, write_and_read, write_table
 from tripyard.plans.ride_rules import LOADED_RIDES_CTE, RIDE_VALID_SQL, file_rules, loaded_rides, split_rides
 from tripyard.schemas import RIDE_COLUMNS, RIDE_SCHEMA
 from tripyard.sources.ride_files import read_ride_files
 
 AUDIT_COLUMNS = ["filename", "batch_date", "row_count", "processed_at"]
 
-# Ride ids per storage block of an appended rides table. Ride ids grow over
-# time, so a day's files touch few blocks and a redelivery check reads only
-# those partitions.
-RIDE_BLOCK_SIZE = 1_000_000
+# Ride ids per storage block of a rides table. Ride ids grow over time, so a
+# day's files touch few blocks and a redelivery check reads only those
+# partitions; blocks are coarse so even a very large table keeps a few
+# thousand folders.
+RIDE_BLOCK_SIZE = 100_000_000
 # Above this many touched blocks the check reads the whole target instead.
 MAX_PRUNED_BLOCKS = 10_000
 TARGET_SCHEMA = T.StructType(list(RIDE_SCHEMA.fields) + [T.StructField("ride_block", T.LongType())])
@@ -64,14 +65,18 @@ def quarantine_rows(rejected: DataFrame) -> DataFrame:
 def truncate_reload(spark: SparkSession, folder: str, target: str, quarantine: str) -> DataFrame:
     """Replace ``target`` with every valid ride of the files in ``folder``,
     one row per ride_id (earliest file name wins); rejected rows go to
-    ``quarantine`` with the rules they break. Rerunning gives the same table."""
+    ``quarantine`` with the rules they break. Rerunning gives the same table.
+    The target is partitioned by ride_block like the appended loads."""
     rows = read_ride_files(spark, folder)
     valid, rejected = split_rides(rows)
     write_and_read(quarantine_rows(rejected), quarantine, mode="overwrite")
     first = first_per_key(
         valid.select(*RIDE_COLUMNS, "source_file"), ["ride_id"], ["source_file"] + RIDE_COLUMNS[1:]
     ).select(*RIDE_COLUMNS)
-    return write_and_read(first, target, mode="overwrite")
+    # Same layout as the streamed and whole-file loads, so either can keep
+    # appending to a reloaded table.
+    write_table(first.withColumn("ride_block", ride_block()), target, mode="overwrite", partition_by=["ride_block"])
+    return read_blocked_rides(spark, target)
 
 
 def file_outcomes(rows: DataFrame) -> DataFrame:
