@@ -167,3 +167,17 @@ def test_movie_landing_is_untouched_and_rerunnable(spark, sf0001, scratch):
     second = movies.load_from_landing(spark, landing, wh)
     assert first == second
     assert first["fact_movie"] == first["dim_movie"] == len(landed)
+
+
+def test_lookup_layout_holds_exactly_the_trips(spark, sf0001, scratch):
+    from tripyard.plans import trip_reports
+
+    trips = read_table(spark, sf0001, "trips")
+    path = f"{scratch}/layout"
+    trip_reports.write_lookup_layout(trips, path)
+    layout = spark.read.parquet(path).select(*trips.columns)
+    assert layout.exceptAll(trips).count() == 0 and trips.exceptAll(layout).count() == 0
+    some = trips.select("driver_id", "status").first()
+    direct = trips.where((F.col("driver_id") == some.driver_id) & (F.col("status") == some.status)).select("trip_id")
+    looked = trip_reports.lookup(spark.read.parquet(path), some.driver_id, some.status, "2020-01-01", "2030-01-01").select("trip_id")
+    assert sorted(r.trip_id for r in looked.collect()) == sorted(r.trip_id for r in direct.collect())
