@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from tripyard.operators.keys import first_per_key
 from tripyard.operators.rules import broken_rules
 from tripyard.operators.storage import append_table, path_exists, write_and_read, write_table
-from tripyard.plans.ride_rules import LOADED_RIDES_CTE, RIDE_VALID_SQL, file_rules, loaded_rides, split_rides
+from tripyard.plans.ride_rules import LOADED_RIDES_CTE, RIDE_VALID_SQL, file_rules, split_rides
 from tripyard.schemas import RIDE_COLUMNS, RIDE_SCHEMA
 from tripyard.sources.ride_files import read_ride_files
 

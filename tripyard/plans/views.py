@@ -7,7 +7,6 @@ query it by name, and it always reflects the current tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripyard.plans import trip_reports
 
