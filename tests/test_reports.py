@@ -200,3 +200,16 @@ def test_unit_load_rejects_a_unit_whole(spark, scratch):
     assert sorted(r.trip_id for r in spark.read.parquet(f"{scratch}/trips").collect()) == [100, 101]
     rules = {r.row_id: list(r.broken) for r in spark.read.parquet(f"{scratch}/rejected_rows").collect()}
     assert "driver_rating_type" in rules[102] and "base_fare_check" in rules[103]
+
+
+def test_trip_calendar_fills_days_without_trips(spark, scratch):
+    import os
+
+    root = os.path.join(scratch, "tables")
+    rows = [(1, dt.datetime(2024, 3, 1, 9)), (2, dt.datetime(2024, 3, 1, 18)), (3, dt.datetime(2024, 3, 4, 7))]
+    spark.createDataFrame(rows, "trip_id long, requested_at timestamp_ntz").write.parquet(f"{root}/trips.parquet")
+    got = [(r.full_date.day, r.day_of_week, r.trips) for r in trip_reports.trip_calendar(spark, root).orderBy("full_date").collect()]
+    assert got == [(1, 5, 2), (2, 6, 0), (3, 0, 0), (4, 1, 1)]
+    empty = os.path.join(scratch, "empty")
+    spark.createDataFrame([], "trip_id long, requested_at timestamp_ntz").write.parquet(f"{empty}/trips.parquet")
+    assert trip_reports.trip_calendar(spark, empty).count() == 0
