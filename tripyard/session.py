@@ -64,7 +64,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         # new private folder of this run.
         root = tempfile.mkdtemp(prefix="run-")
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
