@@ -31,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """One document of each group of near-duplicates: five-word shingles,
     similarity of at least 0.8."""
     removed = duplicate_groups(docs, Similarity(words=5, percent=80)).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(removed, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(removed.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

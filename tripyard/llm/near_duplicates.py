@@ -165,7 +165,7 @@ def confirmed_links(docs: DataFrame, families: DataFrame, similar: Similarity) -
     meets = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, "own").alias("i"), F.greatest(k, "own").alias("j"))))
     placed = families.join(sizes, "family").withColumn("own", own).select("doc_id", "family", meets.alias("pair"))
     tasks = max(1, placed.count() // BLOCK)
-    work = docs.select("doc_id", "text").join(placed, "doc_id").select(
+    work = docs.select("doc_id", "text").join(placed.hint("shuffle_hash"), "doc_id").select(
         "doc_id", "text", F.xxhash64("family", "pair").alias("work"), F.pmod(F.xxhash64("family", "pair"), F.lit(tasks)).alias("task")
     )
 
