@@ -89,10 +89,11 @@ def scan_new_versions(versions: DataFrame, ledger: str) -> None:
     spark = versions.sparkSession
     known = read_or_empty(spark, f"{ledger}/scanned", LEDGER_SCHEMA).where(F.col("rules_version") == RULES_VERSION)
     addressed = versions.select(_blob().alias("blob"), "text").where("text is not null")
-    new = addressed.join(known, "blob", "left_anti")
     version = F.lit(RULES_VERSION).alias("rules_version")
-    append_table(scan_blobs(new.dropDuplicates(["blob"])).select("blob", version, "spans"), f"{ledger}/findings")
-    append_table(new.select("blob", version).distinct(), f"{ledger}/scanned")
+    # Copies of one text meet before the shuffle, so a frequent one is no large group.
+    new = addressed.dropDuplicates(["blob"]).join(known, "blob", "left_anti")
+    append_table(scan_blobs(new).select("blob", version, "spans"), f"{ledger}/findings")
+    append_table(addressed.select("blob").distinct().join(known, "blob", "left_anti").select("blob", version), f"{ledger}/scanned")
 
 
 def _blob() -> Column:
