@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
 
 # Encoded pieces kept by a Python worker; beyond it the cache starts anew.
-CACHE_PIECES = 400_000
+CACHE_PIECES = 1_000_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -71,6 +72,11 @@ class SentencePieceCounter:
         return [np.cumsum(np.fromiter(map(self.cache.__getitem__, pieces), np.int32, len(pieces)), dtype=np.int32) for pieces in split]
 
 
+def pack(ids: list[int]) -> bytes:
+    """Token ids as little-endian 32-bit numbers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class ByteLevelEncoder:
     """Token ids of a byte-level BPE tokenizer as little-endian 32-bit bytes."""
 
@@ -86,7 +92,7 @@ class ByteLevelEncoder:
         self.later = PieceCache(lambda pieces: self._encode([" " + piece for piece in pieces]))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.model.encode_batch_fast(texts, add_special_tokens=False)]
+        return [pack(x.ids) for x in self.model.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         whole = {i for i, text in enumerate(texts) if self._UNSAFE.search(text) or any(token in text for token in self.special)}
