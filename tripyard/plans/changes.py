@@ -217,7 +217,7 @@ def append_trip_batch(
     spark: SparkSession, batch: DataFrame, existing: DataFrame, folder: str, order_column: str = "batch_row"
 ) -> DataFrame:
     """Append new trips: defaults filled, rule breakers reported, existing
-    trip ids skipped, and the first batch row of a repeated id kept."""
+    trip ids skipped, and the first valid batch row of a repeated id kept."""
     filled = with_defaults(batch)
     checked = filled.withColumn("broken", broken_rules(trip_rules()))
     write_and_read(
@@ -259,12 +259,12 @@ def apply_ride_updates(spark: SparkSession, loaded: DataFrame, updates: DataFram
         "broken",
         F.when(F.col("_present"), F.array_append("broken", F.lit("ride_id_exists"))).otherwise(F.col("broken")),
     ).drop("_present")
-    # A ride_id sent twice among the new rows: the first (by seq) is added,
-    # the others find it present. The first seq is a partial aggregate.
-    firsts = checked.groupBy("ride_id").agg(F.min("seq").alias("_first_seq"))
+    # A ride_id sent twice among the new rows: the first valid one (by seq) is
+    # added, later ones find it present. The first seq is a partial aggregate.
+    firsts = checked.where(F.size("broken") == 0).groupBy("ride_id").agg(F.min("seq").alias("_first_seq"))
     checked = checked.join(firsts, "ride_id", "left").withColumn(
         "broken",
-        F.when(F.col("seq") != F.col("_first_seq"), F.array_append("broken", F.lit("ride_id_repeated"))).otherwise(
+        F.when(F.col("seq") > F.col("_first_seq"), F.array_append("broken", F.lit("ride_id_repeated"))).otherwise(
             F.col("broken")
         ),
     ).drop("_first_seq")

@@ -126,14 +126,14 @@ def search_totals(pages: DataFrame) -> DataFrame:
 
 
 def write_search_lists(results: DataFrame, folder: str) -> int:
-    """One ``search_<keyword>.json`` file per keyword with its results in
+    """One ``search_<URL-encoded keyword>.json`` file per keyword with its results in
     page and position order. A keyword's list is bounded by what the API
     paginates, so it fits one file."""
     per_keyword = results.groupBy("keyword").agg(
         F.sort_array(F.collect_list(F.struct("page", "position", "imdb_id", "title", "year", "type", "poster"))).alias("results")
     )
     docs = per_keyword.select(
-        F.concat(F.lit("search_"), F.regexp_replace("keyword", r"[^\p{L}\p{N}_-]+", "_")).alias("name"),
+        F.concat(F.lit("search_"), F.url_encode("keyword")).alias("name"),
         F.to_json(F.struct("keyword", "results")).alias("body"),
     )
     return write_documents(docs, "name", "body", folder)

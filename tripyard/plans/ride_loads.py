@@ -22,8 +22,6 @@ AUDIT_COLUMNS = ["filename", "batch_date", "row_count", "processed_at"]
 # partitions; blocks are coarse so even a very large table keeps a few
 # thousand folders.
 RIDE_BLOCK_SIZE = 100_000_000
-# Above this many touched blocks the check reads the whole target instead.
-MAX_PRUNED_BLOCKS = 10_000
 TARGET_SCHEMA = T.StructType(list(RIDE_SCHEMA.fields) + [T.StructField("ride_block", T.LongType())])
 
 
@@ -38,15 +36,11 @@ def read_blocked_rides(spark: SparkSession, path: str) -> DataFrame:
 
 def append_new_rides(spark: SparkSession, rides: DataFrame, target: str) -> None:
     """Append rides whose ride_id the target does not hold yet. Only the
-    target partitions of the blocks these rides fall in are read; the list
-    of blocks is short, bounded by the rides given."""
+    target partitions between the first and last block of these rides are read."""
     new_rows = rides.select(*RIDE_COLUMNS).withColumn("ride_block", ride_block())
     if path_exists(spark, target):
-        touched = new_rows.select("ride_block").distinct().limit(MAX_PRUNED_BLOCKS + 1)
-        blocks = [r[0] for r in touched.collect()]
-        stored = spark.read.schema(TARGET_SCHEMA).parquet(target)
-        if len(blocks) <= MAX_PRUNED_BLOCKS:
-            stored = stored.where(F.col("ride_block").isin(blocks))
+        lowest, highest = new_rows.agg(F.min("ride_block"), F.max("ride_block")).first()
+        stored = spark.read.schema(TARGET_SCHEMA).parquet(target).where(F.col("ride_block").between(lowest, highest))
         keys = new_rows.select("ride_block", "ride_id")
         held = stored.select("ride_block", "ride_id").join(keys, ["ride_block", "ride_id"], "left_semi")
         new_rows = new_rows.join(held, ["ride_block", "ride_id"], "left_anti")

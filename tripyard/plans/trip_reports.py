@@ -42,18 +42,18 @@ def _t(spark, root, name):
 
 def drivers_without_trips(spark: SparkSession, root: str) -> DataFrame:
     drivers, trips = _t(spark, root, "drivers"), _t(spark, root, "trips")
-    return drivers.join(trips.select("driver_id"), "driver_id", "left_anti").select("driver_id", "name", "status")
+    return drivers.join(trips.select("driver_id").distinct(), "driver_id", "left_anti").select("driver_id", "name", "status")
 
 
 def unused_payment_methods(spark: SparkSession, root: str) -> DataFrame:
     methods, trips = _t(spark, root, "payment_methods"), _t(spark, root, "trips")
-    return methods.join(trips.select("payment_method_id"), "payment_method_id", "left_anti").select(
+    return methods.join(trips.select("payment_method_id").distinct(), "payment_method_id", "left_anti").select(
         "payment_method_id", "name", "is_active"
     )
 
 
 def idle(vehicles: DataFrame, trips: DataFrame) -> DataFrame:
-    used = trips.select("vehicle_id").where(F.col("vehicle_id").isNotNull())
+    used = trips.select("vehicle_id").where(F.col("vehicle_id").isNotNull()).distinct()
     return vehicles.join(used, "vehicle_id", "left_anti").select("vehicle_id", "plate_number")
 
 
@@ -83,7 +83,7 @@ def idle_vehicles_not_in(spark: SparkSession, root: str) -> DataFrame:
 
 def passengers_with_trips(spark: SparkSession, root: str) -> DataFrame:
     passengers, trips = _t(spark, root, "passengers"), _t(spark, root, "trips")
-    return passengers.join(trips.select("passenger_id"), "passenger_id", "left_semi").select(
+    return passengers.join(trips.select("passenger_id").distinct(), "passenger_id", "left_semi").select(
         "passenger_id", "name", "status"
     )
 
@@ -92,10 +92,15 @@ def passengers_with_trips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def big_fare_trips(drivers: DataFrame, trips: DataFrame, threshold=100) -> DataFrame:
-    """The fare test sits in the join condition, so it never drops drivers."""
-    t = trips.select(F.col("driver_id").alias("_d"), "trip_id", "base_fare")
-    joined = drivers.join(t, (drivers["driver_id"] == t["_d"]) & (t["base_fare"] > F.lit(threshold)), "left")
-    return joined.select("driver_id", "name", "trip_id", "base_fare")
+    """Every driver with each trip above the fare, or once without a trip.
+
+    The drivers without one are added by an anti join on distinct keys: an
+    inner join lets Spark split a driver with very many trips, which a left
+    join does not."""
+    big = trips.where(F.col("base_fare") > F.lit(threshold)).select("driver_id", "trip_id", "base_fare")
+    found = drivers.join(big, "driver_id").select("driver_id", "name", "trip_id", "base_fare")
+    others = drivers.join(big.select("driver_id").distinct(), "driver_id", "left_anti").select("driver_id", "name")
+    return found.unionByName(others, allowMissingColumns=True)
 
 
 def driver_big_fare_trips(spark: SparkSession, root: str, threshold=100) -> DataFrame:
@@ -253,7 +258,8 @@ def discount_check(trips: DataFrame, codes: DataFrame) -> DataFrame:
         F.when(F.col("discount_type") == "percent", base * F.col("discount_value") / F.lit(100))
         .when(F.col("discount_type") == "flat", F.col("discount_value"))
     )
-    expected = F.round(F.least(raw, base), 2).cast("decimal(10,2)")
+    # least() skips NULL, so an unknown discount type is kept out of it.
+    expected = F.when(raw.isNotNull(), F.round(F.least(raw, base), 2)).cast("decimal(10,2)")
     return (
         trips.join(c, "promo_code_id")
         .withColumn("expected_discount", expected)
@@ -283,7 +289,7 @@ def over_time(trips: DataFrame, grain: str = "day") -> DataFrame:
     agg = trips.groupBy(truncate_ntz(GRAINS[grain], "requested_at").alias("period_start")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.count_if(F.col("status") == "completed").alias("completed_trips"),
-        F.sum(micros.cast("decimal(38,0)")).alias("_micros"),
+        F.sum(micros.cast("decimal(20,0)")).cast("decimal(24,0)").alias("_micros"),
         F.count(micros).alias("_timed"),
     )
     return agg.select(

@@ -100,13 +100,14 @@ def process_batch(spark: SparkSession, files: DataFrame, paths: IngestPaths) ->
     append_table(audit_rows, paths.audit)
 
 
-def ingest_new_files(spark: SparkSession, paths: IngestPaths, max_files_per_trigger: int = 32) -> None:
-    """Process every file not seen before, then stop."""
+def ingest_new_files(spark: SparkSession, paths: IngestPaths) -> None:
+    """Process every file not seen before, then stop. One run takes all new
+    files as one batch, so of a ride delivered twice the row from the earliest
+    file name stays, whatever order the files arrived in."""
     files = (
         spark.readStream.format("binaryFile")
         .schema(LISTING_SCHEMA)
         .option("pathGlobFilter", RIDE_FILE_GLOB)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
         .load(paths.landing)
         .select("path")
     )
