@@ -15,11 +15,16 @@ import re
 import struct
 from collections.abc import Callable, Iterable
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 
 # Encoded pieces kept by a Python worker; beyond it the cache starts anew.
 CACHE_PIECES = 1_000_000
+# New pieces handed to a byte-level tokenizer as one text.
+JOINED_PIECES = 1000
+# How byte-level vocabularies write a space.
+SPACE = "\u0120"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -28,21 +33,21 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class PieceCache(dict):
-    """Encoded form of each piece; ``encode`` takes and returns lists."""
+class PieceCache:
+    """Encoded form of each piece (``known``); ``encode`` takes and returns lists."""
 
     def __init__(self, encode: Callable[[list[str]], Iterable]):
-        super().__init__()
+        self.known: dict = {}
         self.encode = encode
 
     def learn(self, pieces: set[str]) -> None:
         """Make sure that every one of ``pieces`` can be looked up."""
-        new = pieces.difference(self)
-        if len(self) + len(new) > CACHE_PIECES:
-            self.clear()
+        new = pieces.difference(self.known)
+        if len(self.known) + len(new) > CACHE_PIECES:
+            self.known.clear()
             new = pieces
         listed = list(new)
-        self.update(zip(listed, self.encode(listed), strict=True))
+        self.known.update(zip(listed, self.encode(listed), strict=True))
 
 
 class SentencePieceCounter:
@@ -68,8 +73,8 @@ class SentencePieceCounter:
         """Tokens up to the end of each word, for every text."""
         split = [self.pieces(text) if text else [] for text in texts]
         self.cache.learn(set().union(*split))
-        self.cache[""] = self.one_space
-        return [np.cumsum(np.fromiter(map(self.cache.__getitem__, pieces), np.int32, len(pieces)), dtype=np.int32) for pieces in split]
+        self.cache.known[""] = self.one_space
+        return [np.cumsum(np.fromiter(map(self.cache.known.__getitem__, pieces), np.int32, len(pieces)), dtype=np.int32) for pieces in split]
 
 
 def pack(ids: list[int]) -> bytes:
@@ -89,17 +94,39 @@ class ByteLevelEncoder:
         self.model = Tokenizer.from_file(path)
         self.special = [token.content for token in self.model.get_added_tokens_decoder().values()]
         self.first = PieceCache(self._encode)
-        self.later = PieceCache(lambda pieces: self._encode([" " + piece for piece in pieces]))
+        self.later = PieceCache(self._encode_later)
+        vocabulary = self.model.get_vocab()
+        self.begins = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.begins[[number for token, number in vocabulary.items() if token.startswith(SPACE)]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [pack(x.ids) for x in self.model.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_later(self, pieces: list[str]) -> list[bytes]:
+        """Encode pieces that follow a space. Many are encoded as one text and
+        told apart by the tokens that begin with a space; those with white
+        space at an end could merge with their neighbours and go alone."""
+        alone = [i for i, piece in enumerate(pieces) if not piece or piece[0].isspace() or piece[-1].isspace()]
+        own = dict(zip(alone, self._encode([" " + pieces[i] for i in alone]), strict=True))
+        joined = [piece for i, piece in enumerate(pieces) if i not in own] if own else pieces
+        runs = [" " + " ".join(joined[i : i + JOINED_PIECES]) for i in range(0, len(joined), JOINED_PIECES)]
+        found = []
+        for run in self.model.encode_batch_fast(runs, add_special_tokens=False):
+            ids = np.array(run.ids, dtype="<u4")
+            edges = [*(4 * np.flatnonzero(self.begins[ids])).tolist(), 4 * len(ids)]
+            data = ids.tobytes()
+            found += [data[begin:end] for begin, end in pairwise(edges)]
+        if not own:
+            return found
+        rest = iter(found)
+        return [own[i] if i in own else next(rest) for i in range(len(pieces))]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         whole = {i for i, text in enumerate(texts) if self._UNSAFE.search(text) or any(token in text for token in self.special)}
         split = [text.split(" ") if i not in whole else [""] for i, text in enumerate(texts)]
         self.first.learn({pieces[0] for pieces in split})
         self.later.learn(set().union(*(pieces[1:] for pieces in split)))
-        out = [self.first[pieces[0]] + b"".join(map(self.later.__getitem__, pieces[1:])) for pieces in split]
+        out = [self.first.known[pieces[0]] + b"".join(map(self.later.known.__getitem__, pieces[1:])) for pieces in split]
         for i in whole:
             out[i] = self._encode([texts[i]])[0]
         return out
