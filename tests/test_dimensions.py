@@ -61,24 +61,47 @@ def test_normalization_quarantines_long_texts_and_zero_fares(spark, scratch):
     assert [r.trip_id for r in spark.read.parquet(f"{scratch}/quarantine_trips").collect()] == [2]
     assert spark.read.parquet(f"{scratch}/quarantine_payment_methods").count() == 1
     assert spark.read.parquet(f"{scratch}/quarantine_passengers").count() == 1
+    normalize.normalize_rides(spark, loaded, scratch)
+    for table in ("trips", "payment_methods", "passengers"):
+        assert spark.read.parquet(f"{scratch}/quarantine_{table}").count() == 1
+
+    unpaid = normalize.normalize_rides(spark, loaded.where("ride_id = 3").withColumn("passenger_name", F.lit("bo")), f"{scratch}/unpaid")
+    assert unpaid["payment_methods"].count() == 0 and unpaid["trips"].count() == 1
+
+
+def test_empty_source_gives_an_empty_dimension(spark, scratch):
+    wh = warehouse.Warehouse(scratch)
+    none = spark.createDataFrame([], "payment_method_id long, name string, type string, is_active boolean")
+    assert warehouse.load_dimension(spark, wh, none, "payment_method_id", "payment_method_key", "dim_payment_method") == 0
+    assert spark.read.parquet(wh.path("dim_payment_method")).count() == 0
+    assert warehouse.read_fact(spark, wh).count() == 0
+
+
+def test_reject_that_loads_later_is_no_longer_rejected(spark, scratch):
+    wh = warehouse.Warehouse(scratch)
+    spark.createDataFrame([(1, "driver"), (2, "date")], "trip_id long, reason string").write.parquet(wh.path("fact_rejects"))
+    assert {r.trip_id for r in warehouse.read_rejects(spark, wh).collect()} == {1, 2}
+    loaded = spark.range(1, 2).select(F.col("id").alias("source_trip_id"), F.lit(202401).alias("month_key"))
+    loaded.write.partitionBy("month_key").parquet(wh.path("fact_trips"))
+    assert {r.trip_id for r in warehouse.read_rejects(spark, wh).collect()} == {2}
 
 
 def _capture(cid, payload, title="T", year=2000, status=200, minute=0):
     return (cid, "title", title, year, None, None, dt.datetime(2024, 1, 1, 0, minute), status, payload)
 
 
-def test_movie_star_loads_each_movie_whole_or_not_at_all(spark, scratch):
+def test_movie_star_loads_every_movie_once(spark, scratch):
     # Made-up catalog responses for the test.
     good = {"Title": "Good", "Year": "1999", "Rated": "PG", "Released": "01 Feb 1999", "Runtime": "100 min",
             "Genre": "Drama, Crime", "Director": "D One, D Two", "Country": "USA", "Language": "English",
             "imdbRating": "7.5", "imdbVotes": "1,000", "BoxOffice": "$1,000", "Metascore": "60", "imdbID": "tt01",
             "Response": "True", "Ratings": [{"Source": "Rotten Tomatoes", "Value": "80%"}]}
-    broken = dict(good, Title="Broken", Genre="Drama, , War", imdbID="tt02")
+    sparse = dict(good, Title="N/A", imdbRating="5.0", Genre="Drama, , War", imdbID="tt02")
     unrated = dict(good, Title="Unrated", imdbRating="N/A", imdbID="tt03", Director="D One")
     rows = [
         _capture(1, json.dumps(good, indent=2)),
         _capture(2, json.dumps(good), minute=5),
-        _capture(3, json.dumps(broken)),
+        _capture(3, json.dumps(sparse)),
         _capture(4, json.dumps(unrated)),
         _capture(5, '{"Response": "False", "Error": "Movie not found!"}'),
         _capture(6, None, status=503),
@@ -92,13 +115,13 @@ def test_movie_star_loads_each_movie_whole_or_not_at_all(spark, scratch):
 
     wh = movies.MovieWarehouse(f"{scratch}/star")
     counts = movies.load_star(spark, movies.clean_from_payloads(movies.landed_responses(captures)), wh, "2024-06-01")
-    assert counts["dim_movie"] == counts["fact_movie"] == 2
-    assert counts["dim_genre"] == 2 and counts["bridge_movie_genre"] == 4
-    assert [r.imdb_id for r in spark.read.parquet(wh.path("movie_rejects")).collect()] == ["tt02"]
+    assert counts["dim_movie"] == counts["fact_movie"] == 3
+    assert counts["dim_genre"] == 4 and counts["bridge_movie_genre"] == 7
+    assert {r.imdb_id: r.title for r in spark.read.parquet(wh.path("dim_movie")).collect()} == {"tt01": "Good", "tt02": None, "tt03": "Unrated"}
     fact = {r.imdb_id: r for r in spark.read.parquet(wh.path("fact_movie")).collect()}
     assert fact["tt01"].release_date_key == 19990201 and fact["tt01"].rotten_tomatoes_pct == 80
     assert fact["tt01"].director_key == fact["tt03"].director_key
     best = {r.genre_name: r.imdb_id for r in movies.best_per_genre(*(spark.read.parquet(wh.path(t)) for t in ("bridge_movie_genre", "dim_genre", "dim_movie", "fact_movie"))).collect()}
-    assert best == {"Drama": "tt01", "Crime": "tt01"}
+    assert best == {"Drama": "tt01", "Crime": "tt01", "": "tt02", "War": "tt02"}
     again = movies.load_star(spark, movies.clean_from_payloads(movies.landed_responses(captures)), wh, "2024-06-01")
     assert again == counts

@@ -119,7 +119,7 @@ def test_warehouse_rerun_inserts_nothing_and_slices_equal_full_load(spark, sf000
     counts = {r.table_name: (r.inserted, r.skipped) for r in warehouse.run_etl(spark, sf0001, full, as_of).collect()}
     trips = read_table(spark, sf0001, "trips").count()
     fact = warehouse.read_fact(spark, full)
-    rejects = spark.read.parquet(full.path("fact_rejects"))
+    rejects = warehouse.read_rejects(spark, full)
     assert counts["fact_trips"][0] + counts["fact_trips"][1] == trips
     assert fact.count() + rejects.count() == trips
     assert fact.join(rejects.withColumnRenamed("trip_id", "source_trip_id"), "source_trip_id").count() == 0

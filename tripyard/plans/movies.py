@@ -5,8 +5,8 @@ once per movie as untouched JSON files, search pages are combined per
 keyword, and the landing folder is loaded into a star schema: dim_movie,
 director / country / language / certificate dimensions, dim_genre with a
 movie-genre bridge, dim_release_date and fact_movie. Every table is
-insert-only on its natural key, so reruns add nothing, and a movie that
-fails a check is left out of every table.
+insert-only on its natural key, so reruns add nothing. Every movie with an
+id is loaded, whatever other fields it lacks.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from tripyard.functions.calendar import date_key
 from tripyard.functions.money import rounded_ratio
 from tripyard.operators.keys import first_per_key, load_new_keys
-from tripyard.operators.rules import Rule, split_valid
 from tripyard.operators.storage import append_table, path_exists, write_and_read
 from tripyard.plans.calendar_dims import days
 from tripyard.plans.sql_text import rounded_ratio_sql
@@ -206,15 +205,6 @@ class MovieWarehouse:
         return f"{self.root}/{table}"
 
 
-def movie_rules() -> list[Rule]:
-    """Checks a movie must pass before any of its rows is written."""
-    return [
-        Rule("imdb_id_present", F.col("imdb_id").isNotNull()),
-        Rule("title_present", F.col("title").isNotNull()),
-        Rule("genre_names_present", F.forall(F.coalesce(F.col("genres"), F.array()), lambda g: F.length(F.trim(g)) > 0)),
-    ]
-
-
 def _insert_names(spark, path: str, names: DataFrame, name_col: str, key_col: str) -> DataFrame:
     existing = spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], f"{key_col} bigint, {name_col} string")
     fresh = load_new_keys(spark, existing, names.where(F.col(name_col).isNotNull()).distinct(), [name_col], key_col)
@@ -245,11 +235,9 @@ def release_dates(spark: SparkSession, as_of=None) -> DataFrame:
 
 
 def load_star(spark: SparkSession, clean: DataFrame, wh: MovieWarehouse, as_of=None) -> dict[str, int]:
-    """Load every table; movies failing ``movie_rules`` load nowhere.
-    Dimensions are written before the bridge and the fact."""
-    clean = first_per_key(clean.where(F.col("imdb_id").isNotNull()), ["imdb_id"], [c for c in clean.columns if c != "imdb_id"])
-    good, bad = split_valid(clean, movie_rules())
-    append_table(bad.select("imdb_id", "broken_rules"), wh.path("movie_rejects"))
+    """Load every table, one row per movie id; rows without an id have no key
+    to load under. Dimensions are written before the bridge and the fact."""
+    good = first_per_key(clean.where(F.col("imdb_id").isNotNull()), ["imdb_id"], [c for c in clean.columns if c != "imdb_id"])
     good = write_and_read(good, f"{wh.root}/_staging/movies", mode="overwrite")
 
     if not path_exists(spark, wh.path("dim_release_date")):
@@ -560,8 +548,7 @@ FROM ({LANDED_SQL})
 
 _LOADED_MOVIES = f"""
 SELECT * FROM ({CLEAN_FIELDS_SQL})
-WHERE imdb_id IS NOT NULL AND title IS NOT NULL
-  AND coalesce(list_bool_and(list_transform(genres, lambda g: length(trim(g)) > 0)), true)
+WHERE imdb_id IS NOT NULL
 """
 
 LANDED_DOCUMENTS_SQL = f"""

@@ -8,6 +8,7 @@ Trips then swap their texts for lookup ids by joining the written lookups.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 from tripyard.functions.text import clean_name
 from tripyard.operators.keys import insert_if_absent_large, staged_new_keys
 from tripyard.operators.rules import Rule, split_valid
-from tripyard.operators.storage import append_table, read_or_empty, write_and_read
+from tripyard.operators.storage import append_table, path_exists, read_or_empty, write_and_read
 from tripyard.plans.ride_rules import LOADED_RIDES_CTE, loaded_rides
 from tripyard.session import fresh_folder
 from tripyard.sources.tables import read_table
@@ -84,6 +85,13 @@ def lookup_candidates(loaded: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def quarantine(spark: SparkSession, bad: DataFrame, key: str, path: str) -> None:
+    """Append the rows whose ``key`` the quarantine does not hold yet."""
+    if path_exists(spark, path):
+        bad = insert_if_absent_large(spark.read.parquet(path), bad, [key])
+    append_table(bad, path)
+
+
 def update_lookup(spark: SparkSession, lookup: Lookup, candidates: DataFrame, folder: str) -> DataFrame:
     """Append names not yet in the lookup with new ids; quarantine names
     over the declared length. Returns the lookup as written."""
@@ -91,9 +99,9 @@ def update_lookup(spark: SparkSession, lookup: Lookup, candidates: DataFrame, fo
     existing = read_or_empty(spark, path, lookup.schema())
     rules = [Rule(f"length_{lookup.name_column}", F.length(lookup.name_column) <= lookup.max_length)]
     good, bad = split_valid(candidates.where(F.col(lookup.name_column).isNotNull()), rules)
-    append_table(bad, f"{folder}/quarantine_{lookup.table}")
+    quarantine(spark, bad, lookup.name_column, f"{folder}/quarantine_{lookup.table}")
     fresh, n = staged_new_keys(spark, existing, good, [lookup.name_column], lookup.id_column, f"{folder}/_staging/{lookup.table}")
-    if n:
+    if n or not path_exists(spark, path):
         append_table(fresh.select(lookup.id_column, lookup.name_column), path)
     return spark.read.parquet(path)
 
@@ -139,8 +147,10 @@ def normalize_rides(spark: SparkSession, loaded: DataFrame, folder: str) -> dict
         tables = list(pool.map(lambda lk: update_lookup(spark, lk, candidates[lk.table], folder), lookups))
     written = {lk.table: t for lk, t in zip(lookups, tables)}
     trips = trips_from_rides(loaded, written["drivers"], written["passengers"], written["locations"], written["payment_methods"])
+    # Written once, so the quarantine, the key check and the load share one join.
+    trips = write_and_read(trips, f"{folder}/_staging/trips-{uuid.uuid4().hex[:12]}")
     good, bad = split_valid(trips, [Rule("fare_amount_check", F.col("fare_amount") > 0)])
-    append_table(bad, f"{folder}/quarantine_trips")
+    quarantine(spark, bad, "trip_id", f"{folder}/quarantine_trips")
     path = f"{folder}/trips"
     fresh = insert_if_absent_large(read_or_empty(spark, path, TRIP_TABLE_SCHEMA), good, ["trip_id"])
     append_table(fresh, path)

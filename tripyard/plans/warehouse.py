@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.calendar import date_key, minutes_between
 from tripyard.functions.money import rounded_ratio, trip_fare
-from tripyard.operators.keys import first_per_key, staged_new_keys
-from tripyard.operators.storage import append_table, path_exists, write_and_read
+from tripyard.operators.keys import first_per_key, insert_if_absent_large, staged_new_keys
+from tripyard.operators.storage import append_table, path_exists, read_or_empty, write_and_read
 from tripyard.plans.calendar_dims import DIM_DATE_END, DIM_DATE_START, dim_date, dim_time
 from tripyard.plans.sql_text import rounded_ratio_sql
 from tripyard.schemas import TRIP_COLUMNS
@@ -135,7 +135,7 @@ def load_dimension(spark: SparkSession, wh: Warehouse, rows: DataFrame, natural:
         [], rows.select(F.lit(None).cast("bigint").alias(key), *rows.columns).schema
     )
     fresh, inserted = staged_new_keys(spark, existing, rows, [natural], key, f"{wh.root}/_staging/{table}")
-    if inserted:
+    if inserted or not path_exists(spark, path):
         append_table(fresh.select(key, *rows.columns), path)
     return inserted
 
@@ -170,6 +170,12 @@ FACT_COLUMNS = [
     "fare_amount", "distance_km", "duration_minutes", "trip_count", "driver_rating", "passenger_rating",
     "surge_multiplier", "requested_at",
 ]
+FACT_SCHEMA = (
+    "trip_key bigint, source_trip_id bigint, date_key int, driver_key bigint, passenger_key bigint, "
+    "pickup_location_key bigint, dropoff_location_key bigint, payment_method_key bigint, promo_code_key bigint, base_fare decimal(10,2), "
+    "tip_amount decimal(8,2), discount_amount decimal(8,2), fare_amount decimal(10,2), distance_km decimal(6,2), duration_minutes decimal(6,1), "
+    "trip_count smallint, driver_rating decimal(2,1), passenger_rating decimal(2,1), surge_multiplier decimal(4,2), requested_at timestamp_ntz"
+)
 
 
 def high_water_mark(spark: SparkSession, wh: Warehouse):
@@ -300,7 +306,14 @@ def _insert_facts(spark: SparkSession, wh: Warehouse, resolved: DataFrame) -> in
 
 
 def read_fact(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return spark.read.parquet(wh.path("fact_trips")).select(*FACT_COLUMNS)
+    """The loaded trips; none before the first trip has been loaded."""
+    return read_or_empty(spark, wh.path("fact_trips"), FACT_SCHEMA)
+
+
+def read_rejects(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Rejected trips with their reason, without those that a later run loaded."""
+    loaded = read_fact(spark, wh).select(F.col("source_trip_id").alias("trip_id"))
+    return insert_if_absent_large(loaded, spark.read.parquet(wh.path("fact_rejects")), ["trip_id"])
 
 
 def run_etl(spark: SparkSession, root: str, wh: Warehouse, as_of=None, lookback_days: int = 0) -> DataFrame:
@@ -369,7 +382,7 @@ def fact_trips_load(spark: SparkSession, root: str, as_of=None, folder: str | No
 
 def fact_rejects(spark: SparkSession, root: str, as_of=None, folder: str | None = None) -> DataFrame:
     wh = _loaded_warehouse(spark, root, as_of, folder)
-    return spark.read.parquet(wh.path("fact_rejects"))
+    return read_rejects(spark, wh)
 
 
 def warehouse_etl(spark: SparkSession, root: str, as_of=None, folder: str | None = None) -> DataFrame:
