@@ -3,7 +3,7 @@
 import pytest
 
 from tests.oracle import assert_same, duck
-from tripyard.plans import changes, movies, normalize, quality, ride_reports, ride_rules, trip_reports, trip_windows, views, warehouse
+from tripyard.plans import changes, movies, normalize, quality, ride_reports, ride_rules, ride_versions, trip_audits, trip_reports, trip_windows, views, warehouse
 
 CASES = {
     "ride_rule_violations": (ride_reports.ride_rule_violations, ride_rules.RULE_VIOLATIONS_SQL),
@@ -87,6 +87,12 @@ CASES = {
     "trips_by_quarter_hour": (trip_reports.trips_by_quarter_hour, trip_reports.TRIPS_BY_QUARTER_HOUR_SQL),
     "payment_method_usage": (trip_reports.payment_method_usage, trip_reports.PAYMENT_METHOD_USAGE_SQL),
     "trips_in_time_range": (trip_reports.trips_in_time_range, trip_reports.TRIPS_IN_TIME_RANGE_SQL),
+    "promo_limit_audit": (trip_audits.promo_limit_audit, trip_audits.PROMO_LIMIT_AUDIT_SQL),
+    "trip_compliance_audit": (trip_audits.trip_compliance_audit, trip_audits.TRIP_COMPLIANCE_AUDIT_SQL),
+    "passenger_cohort_retention": (trip_audits.passenger_cohort_retention, trip_audits.PASSENGER_COHORT_RETENTION_SQL),
+    "rides_change_column_types": (ride_versions.rides_change_column_types, ride_versions.RIDES_CHANGE_COLUMN_TYPES_SQL),
+    "payment_method_repair": (ride_versions.payment_method_repair, ride_versions.PAYMENT_METHOD_REPAIR_SQL),
+    "trip_view_registry": (views.trip_view_registry, views.TRIP_VIEW_REGISTRY_SQL),
     "landed_documents": (movies.landed_documents, movies.LANDED_DOCUMENTS_SQL),
 }
 
