@@ -77,13 +77,14 @@ def test_empty_source_gives_an_empty_dimension(spark, scratch):
     assert warehouse.read_fact(spark, wh).count() == 0
 
 
-def test_reject_that_loads_later_is_no_longer_rejected(spark, scratch):
+def test_rejects_judged_again_take_the_new_outcome(spark, scratch):
     wh = warehouse.Warehouse(scratch)
-    spark.createDataFrame([(1, "driver"), (2, "date")], "trip_id long, reason string").write.parquet(wh.path("fact_rejects"))
-    assert {r.trip_id for r in warehouse.read_rejects(spark, wh).collect()} == {1, 2}
-    loaded = spark.range(1, 2).select(F.col("id").alias("source_trip_id"), F.lit(202401).alias("month_key"))
-    loaded.write.partitionBy("month_key").parquet(wh.path("fact_trips"))
-    assert {r.trip_id for r in warehouse.read_rejects(spark, wh).collect()} == {2}
+    assert warehouse.read_rejects(spark, wh).count() == 0
+    first = spark.createDataFrame([(1, "driver"), (2, "date"), (3, "driver"), (4, None)], "trip_id long, reason string")
+    assert warehouse._replace_rejects(spark, wh, first) == 3
+    again = spark.createDataFrame([(1, None), (3, "promo_code")], "trip_id long, reason string")
+    assert warehouse._replace_rejects(spark, wh, again) == 1
+    assert {tuple(r) for r in warehouse.read_rejects(spark, wh).collect()} == {(2, "date"), (3, "promo_code")}
 
 
 def _capture(cid, payload, title="T", year=2000, status=200, minute=0):

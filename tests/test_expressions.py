@@ -10,7 +10,7 @@ from tripyard.plans.movies import clean_fields
 from tripyard.schemas import MOVIE_RAW_SCHEMA
 
 
-def test_date_goldens(spark):
+def test_date_parts(spark):
     rows = [
         (dt.datetime(2024, 3, 4, 8, 12), dt.datetime(2024, 3, 4, 8, 45)),
         (dt.datetime(2024, 3, 4, 21, 50), dt.datetime(2024, 3, 4, 22, 10)),

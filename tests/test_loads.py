@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tripyard.operators.storage import latest_version
 from tripyard.plans import movies, normalize, ride_loads, warehouse
 from tripyard.plans.ride_rules import loaded_rides, split_rides
 from tripyard.schemas import RIDE_COLUMNS
@@ -52,7 +53,7 @@ def test_csv_reload_equals_loaded_rides_and_is_repeatable(spark, sf0001, files,
     assert first == again == as_set(loaded_rides(read_table(spark, sf0001, "rides")))
     raw = read_table(spark, sf0001, "rides")
     valid, _ = split_rides(raw)
-    quarantined = spark.read.parquet(f"{scratch}/quarantine")
+    quarantined = spark.read.parquet(latest_version(spark, f"{scratch}/quarantine"))
     assert quarantined.count() == raw.count() - valid.count()
     assert quarantined.where(F.size("broken_rules") == 0).count() == 0
 
@@ -88,8 +89,11 @@ def test_whole_file_loads_reject_files_with_bad_rows(spark, sf0001, files, scrat
     # the same ride twice in one file makes the file bad
     with open(os.path.join(landing, name), "w") as fh:
         fh.write("\n".join(lines + [lines[1]]) + "\n")
+    with open(os.path.join(landing, "rides_20991231.csv"), "w") as fh:
+        fh.write(lines[0] + "\n")
     report = {r.filename: r for r in ride_loads.load_whole_files(spark, landing, f"{scratch}/rides", f"{scratch}/audit").collect()}
     assert not report[name].accepted and report[name].bad_rows >= 2
+    assert tuple(report["rides_20991231.csv"])[1:] == (True, 0, 0)
     audited = {r.filename for r in spark.read.parquet(f"{scratch}/audit").collect()}
     assert name not in audited and audited == {n for n, r in report.items() if r.accepted}
     rerun = ride_loads.load_whole_files(spark, landing, f"{scratch}/rides", f"{scratch}/audit").collect()
@@ -140,12 +144,39 @@ def test_warehouse_rerun_inserts_nothing_and_slices_equal_full_load(spark, sf000
     assert {tuple(r) for r in warehouse.read_fact(spark, sliced).select(*cols).collect()} == {tuple(r) for r in fact.select(*cols).collect()}
 
 
-def test_fact_fare_rounds_half_even(spark, sf0001, scratch):
+def test_fact_fare_rounds_half_even(spark, sf0001):
+    trip = read_table(spark, sf0001, "trips").limit(1).withColumns({
+        "base_fare": F.lit("10.10").cast("decimal(10,2)"),
+        "surge_multiplier": F.lit("1.25").cast("decimal(4,2)"),
+        "tip_amount": F.lit("1.00").cast("decimal(8,2)"),
+        "discount_amount": F.lit(None).cast("decimal(8,2)"),
+    })
+    keys = [c for c in warehouse.FACT_COLUMNS if c.endswith("_key") and c != "trip_key"]
+    facts = warehouse.fact_measures(trip.select("*", *[F.lit(1).alias(k) for k in keys]))
+    assert [r.fare_amount for r in facts.collect()] == [Decimal("13.62")]  # 12.625 + 1.00
+
+
+def test_backfill_loads_late_trips_and_resolved_rejects(spark, sf0001, scratch):
+    tables = ("drivers", "passengers", "locations", "payment_methods", "promo_codes", "trips", "trip_cancellations")
+    for name in tables:
+        rows = read_table(spark, sf0001, name)
+        rows = rows.where("trip_id % 3 > 0") if name == "trips" else rows.where("driver_id % 5 > 0") if name == "drivers" else rows
+        rows.write.parquet(f"{scratch}/older/{name}.parquet")
     wh = warehouse.Warehouse(f"{scratch}/wh")
-    warehouse.run_etl(spark, sf0001, wh, "2027-01-01 00:00:00")
-    fact = warehouse.read_fact(spark, wh)
-    odd = fact.where((F.col("base_fare") == Decimal("10.10")) & (F.col("surge_multiplier") == Decimal("1.25")))
-    assert all(r.fare_amount == Decimal("12.62") + r.tip_amount - r.discount_amount for r in odd.collect())
+    warehouse.run_etl(spark, f"{scratch}/older", wh)
+    early = {tuple(r) for r in warehouse.read_fact(spark, wh).select(*warehouse.FACT_COLUMNS).collect()}
+    waiting = {r.trip_id for r in warehouse.read_rejects(spark, wh).collect()}
+    months = {tuple(r) for r in warehouse.backfill(spark, sf0001, wh).collect()}
+    fact = warehouse.read_fact(spark, wh).select(*warehouse.FACT_COLUMNS)
+    loaded = {tuple(r) for r in fact.collect()}
+    rejected = {r.trip_id for r in warehouse.read_rejects(spark, wh).collect()}
+    assert early < loaded and waiting > rejected & waiting
+    assert fact.select("trip_key").distinct().count() == len(loaded)
+    assert not {r[1] for r in loaded} & rejected
+    assert all(source == done + left for _, source, done, left, _ in months)
+    assert sum(m[1] for m in months) == read_table(spark, sf0001, "trips").count()
+    assert {tuple(r) for r in warehouse.backfill(spark, sf0001, wh).collect()} == months
+    assert {tuple(r) for r in warehouse.read_fact(spark, wh).select(*warehouse.FACT_COLUMNS).collect()} == loaded
 
 
 def test_movie_landing_is_untouched_and_rerunnable(spark, sf0001, scratch):

@@ -72,7 +72,7 @@ def test_ranks_match_rank_and_dense_rank(spark):
     assert got == {r.trip_id: (r.r, r.d) for r in plain.collect()}
 
 
-def test_window_golden_rows(spark):
+def test_window_rows(spark):
     rows = [
         (1, "Ramesh", dt.datetime(2024, 1, 1), Decimal(450)),
         (2, "Ramesh", dt.datetime(2024, 1, 2), Decimal(320)),

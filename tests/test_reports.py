@@ -1,4 +1,4 @@
-"""Reports on small rows built here, including the reference's golden rows."""
+"""Reports on small rows built here, with their expected results."""
 
 import datetime as dt
 from decimal import Decimal
@@ -83,7 +83,7 @@ def test_phone_updates_later_overwrite_earlier(spark):
     assert got == {999: "987654321", 1001: "9876543210", 1002: None}
 
 
-def test_join_goldens(spark):
+def test_join_rows(spark):
     drivers = spark.createDataFrame([(1, "Ramesh", 1), (2, "Anita", 1), (3, "Hari", 2), (4, "Maya", None)], "driver_id long, name string, vehicle_type_id long")
     types = spark.createDataFrame([(1, "Bike"), (2, "Car"), (3, "Electric")], "vehicle_type_id long, type_name string")
     on = drivers["vehicle_type_id"] == types["vehicle_type_id"]
@@ -150,6 +150,15 @@ def test_top_trip_and_page(spark):
     page = [(r.position, r.trip_id) for r in trip_windows.page(trips, 5, 3).collect()]
     assert page == [(6, 6), (7, 7), (8, 8)]
     assert trip_windows.page(trips, 30, 3).count() == 0
+    # Five thousand trips over more than an hour, not quite in id order.
+    many = spark.range(5000).select(
+        F.col("id").alias("trip_id"),
+        (F.lit("2024-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("id") - F.col("id") % 4 * 2)).alias("requested_at"),
+    )
+    ordered = [r.trip_id for r in many.orderBy("requested_at", "trip_id").collect()]
+    for m, n in ((4790, 130), (4990, 50), (0, 1)):
+        deep = trip_windows.page(many, m, n).orderBy("position").collect()
+        assert [r.trip_id for r in deep] == ordered[m : m + n] and deep[0].position == m + 1
     ma = {r.trip_id: r.moving_avg for r in trip_windows.moving_average(trips.where(F.col("driver_id") == 1), 3).collect()}
     assert ma[1] == Decimal("1.00") and ma[3] == Decimal("2.00") and ma[5] == Decimal("1.33")
 

@@ -114,7 +114,7 @@ def staged_new_keys(
     start above the maximum of ``keys_from`` (default ``existing``).
     Returns (keyed rows, number of new rows)."""
     fresh = insert_if_absent_large(existing, candidates, natural_keys)
-    fresh.write.mode("overwrite").parquet(staging)
+    fresh.write.parquet(staging)
     staged = spark.read.parquet(staging)
     n = staged.count()
     if n == 0:

@@ -176,6 +176,9 @@ def load_units(
     """Validate every unit fully, write the report and the rejected rows
     with their rules, then append accepted drivers before their trips."""
     d_checked, t_checked = check_unit_rows(driver_rows, trip_rows, drivers, trips)
+    # Checked once; the report and all tables are made from the written rows.
+    d_checked = write_and_read(d_checked, f"{folder}/checked_drivers")
+    t_checked = write_and_read(t_checked, f"{folder}/checked_trips")
     report = write_and_read(unit_report(d_checked, t_checked), f"{folder}/unit_report")
     accepted = report.where("accepted").select("unit_id")
     rejected_rows = (

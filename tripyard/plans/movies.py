@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tripyard.functions.calendar import date_key
 from tripyard.functions.money import rounded_ratio
 from tripyard.operators.keys import first_per_key, load_new_keys
-from tripyard.operators.storage import append_table, path_exists, write_and_read
+from tripyard.operators.storage import append_table, path_exists, staging_folder, write_and_read, write_version
 from tripyard.plans.calendar_dims import days
 from tripyard.plans.sql_text import rounded_ratio_sql
 from tripyard.schemas import MOVIE_RAW_SCHEMA, SEARCH_PAGE_SCHEMA
@@ -149,7 +149,7 @@ def land_responses(spark: SparkSession, captures: DataFrame, landing: str, misse
     fresh = first.join(landed_names(spark, landing, "tt*.json").select(F.col("name").alias("imdb_id")), "imdb_id", "left_anti")
     fresh = write_and_read(fresh, f"{landing}_manifest/run-{uuid.uuid4().hex[:12]}")
     write_documents(fresh, "imdb_id", "payload", landing)
-    write_and_read(fetch_misses(captures), misses_path, mode="overwrite")
+    write_version(fetch_misses(captures), misses_path)
     return first
 
 
@@ -238,8 +238,12 @@ def load_star(spark: SparkSession, clean: DataFrame, wh: MovieWarehouse, as_of=N
     """Load every table, one row per movie id; rows without an id have no key
     to load under. Dimensions are written before the bridge and the fact."""
     good = first_per_key(clean.where(F.col("imdb_id").isNotNull()), ["imdb_id"], [c for c in clean.columns if c != "imdb_id"])
-    good = write_and_read(good, f"{wh.root}/_staging/movies", mode="overwrite")
+    with staging_folder(spark, wh.root) as staging:
+        _load_star_tables(spark, write_and_read(good, staging), wh, as_of)
+    return {t: spark.read.parquet(wh.path(t)).count() for t in STAR_TABLES}
+
 
+def _load_star_tables(spark: SparkSession, good: DataFrame, wh: MovieWarehouse, as_of) -> None:
     if not path_exists(spark, wh.path("dim_release_date")):
         write_and_read(release_dates(spark, as_of), wh.path("dim_release_date"))
     movie_path = wh.path("dim_movie")
@@ -276,7 +280,6 @@ def load_star(spark: SparkSession, clean: DataFrame, wh: MovieWarehouse, as_of=N
     if path_exists(spark, fact_path):
         fact = fact.join(spark.read.parquet(fact_path).select("movie_key"), "movie_key", "left_anti")
     append_table(fact, fact_path)
-    return {t: spark.read.parquet(wh.path(t)).count() for t in STAR_TABLES}
 
 
 STAR_TABLES = [

@@ -8,7 +8,6 @@ Trips then swap their texts for lookup ids by joining the written lookups.
 
 from __future__ import annotations
 
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -19,7 +18,7 @@ from pyspark.sql import types as T
 from tripyard.functions.text import clean_name
 from tripyard.operators.keys import insert_if_absent_large, staged_new_keys
 from tripyard.operators.rules import Rule, split_valid
-from tripyard.operators.storage import append_table, path_exists, read_or_empty, write_and_read
+from tripyard.operators.storage import append_table, path_exists, read_or_empty, staging_folder, write_and_read
 from tripyard.plans.ride_rules import LOADED_RIDES_CTE, loaded_rides
 from tripyard.session import fresh_folder
 from tripyard.sources.tables import read_table
@@ -100,9 +99,10 @@ def update_lookup(spark: SparkSession, lookup: Lookup, candidates: DataFrame, fo
     rules = [Rule(f"length_{lookup.name_column}", F.length(lookup.name_column) <= lookup.max_length)]
     good, bad = split_valid(candidates.where(F.col(lookup.name_column).isNotNull()), rules)
     quarantine(spark, bad, lookup.name_column, f"{folder}/quarantine_{lookup.table}")
-    fresh, n = staged_new_keys(spark, existing, good, [lookup.name_column], lookup.id_column, f"{folder}/_staging/{lookup.table}")
-    if n or not path_exists(spark, path):
-        append_table(fresh.select(lookup.id_column, lookup.name_column), path)
+    with staging_folder(spark, folder) as staging:
+        fresh, n = staged_new_keys(spark, existing, good, [lookup.name_column], lookup.id_column, staging)
+        if n or not path_exists(spark, path):
+            append_table(fresh.select(lookup.id_column, lookup.name_column), path)
     return spark.read.parquet(path)
 
 
@@ -147,33 +147,36 @@ def normalize_rides(spark: SparkSession, loaded: DataFrame, folder: str) -> dict
         tables = list(pool.map(lambda lk: update_lookup(spark, lk, candidates[lk.table], folder), lookups))
     written = {lk.table: t for lk, t in zip(lookups, tables)}
     trips = trips_from_rides(loaded, written["drivers"], written["passengers"], written["locations"], written["payment_methods"])
-    # Written once, so the quarantine, the key check and the load share one join.
-    trips = write_and_read(trips, f"{folder}/_staging/trips-{uuid.uuid4().hex[:12]}")
-    good, bad = split_valid(trips, [Rule("fare_amount_check", F.col("fare_amount") > 0)])
-    quarantine(spark, bad, "trip_id", f"{folder}/quarantine_trips")
     path = f"{folder}/trips"
-    fresh = insert_if_absent_large(read_or_empty(spark, path, TRIP_TABLE_SCHEMA), good, ["trip_id"])
-    append_table(fresh, path)
+    with staging_folder(spark, folder) as staging:
+        # Written once, so the quarantine, the key check and the load share one join.
+        trips = write_and_read(trips, staging)
+        good, bad = split_valid(trips, [Rule("fare_amount_check", F.col("fare_amount") > 0)])
+        quarantine(spark, bad, "trip_id", f"{folder}/quarantine_trips")
+        fresh = insert_if_absent_large(read_or_empty(spark, path, TRIP_TABLE_SCHEMA), good, ["trip_id"])
+        append_table(fresh, path)
     written["trips"] = spark.read.parquet(path)
     return written
 
 
-def materialized_loaded_rides(spark: SparkSession, root: str, folder: str) -> DataFrame:
+def materialized_loaded_rides(spark: SparkSession, root: str, path: str) -> DataFrame:
     """The loaded rides with cleaned names, written once, so the lookups and
     the trips all read them instead of repeating the dedupe and the cleaning."""
     loaded = with_clean_names(loaded_rides(read_table(spark, root, "rides")))
-    return write_and_read(loaded, f"{folder}/loaded_rides", mode="overwrite")
+    return write_and_read(loaded, path)
 
 
 def _normalized(spark: SparkSession, root: str, folder: str | None) -> dict[str, DataFrame]:
     folder = folder or fresh_folder(spark, "normalized_rides")
-    return normalize_rides(spark, materialized_loaded_rides(spark, root, folder), folder)
+    with staging_folder(spark, folder) as staging:
+        return normalize_rides(spark, materialized_loaded_rides(spark, root, staging), folder)
 
 
 def _one_lookup(spark: SparkSession, root: str, lookup: Lookup, folder: str | None) -> DataFrame:
     folder = folder or fresh_folder(spark, f"normalized_{lookup.table}")
-    loaded = materialized_loaded_rides(spark, root, folder)
-    return update_lookup(spark, lookup, lookup_candidates(loaded)[lookup.table], folder)
+    with staging_folder(spark, folder) as staging:
+        loaded = materialized_loaded_rides(spark, root, staging)
+        return update_lookup(spark, lookup, lookup_candidates(loaded)[lookup.table], folder)
 
 
 def normalize_drivers(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import types as T
 
 from tripyard.operators.keys import first_per_key
 from tripyard.operators.rules import broken_rules
-from tripyard.operators.storage import append_table, path_exists, write_and_read, write_table
+from tripyard.operators.storage import append_table, path_exists, staging_folder, write_and_read, write_version
 from tripyard.plans.ride_rules import LOADED_RIDES_CTE, RIDE_VALID_SQL, file_rules, split_rides
 from tripyard.schemas import RIDE_COLUMNS, RIDE_SCHEMA
-from tripyard.sources.ride_files import read_ride_files
+from tripyard.sources.ride_files import list_ride_files, read_ride_files
 
 AUDIT_COLUMNS = ["filename", "batch_date", "row_count", "processed_at"]
 
@@ -60,17 +60,19 @@ def truncate_reload(spark: SparkSession, folder: str, target: str, quarantine: s
     """Replace ``target`` with every valid ride of the files in ``folder``,
     one row per ride_id (earliest file name wins); rejected rows go to
     ``quarantine`` with the rules they break. Rerunning gives the same table.
-    The target is partitioned by ride_block like the appended loads."""
-    rows = read_ride_files(spark, folder)
-    valid, rejected = split_rides(rows)
-    write_and_read(quarantine_rows(rejected), quarantine, mode="overwrite")
-    first = first_per_key(
-        valid.select(*RIDE_COLUMNS, "source_file"), ["ride_id"], ["source_file"] + RIDE_COLUMNS[1:]
-    ).select(*RIDE_COLUMNS)
-    # Same layout as the streamed and whole-file loads, so either can keep
-    # appending to a reloaded table.
-    write_table(first.withColumn("ride_block", ride_block()), target, mode="overwrite", partition_by=["ride_block"])
-    return read_blocked_rides(spark, target)
+
+    Both are written as new versions of their tables, so readers of the last
+    version are not disturbed. The rides have the layout of the appended loads,
+    which can keep appending to the newest version's folder."""
+    with staging_folder(spark, quarantine) as staging:
+        # The files are parsed once; both tables are made from the parsed rows.
+        valid, rejected = split_rides(write_and_read(read_ride_files(spark, folder), staging))
+        write_version(quarantine_rows(rejected), quarantine)
+        first = first_per_key(
+            valid.select(*RIDE_COLUMNS, "source_file"), ["ride_id"], ["source_file"] + RIDE_COLUMNS[1:]
+        ).select(*RIDE_COLUMNS)
+        version = write_version(first.withColumn("ride_block", ride_block()), target, partition_by=["ride_block"])
+    return read_blocked_rides(spark, version)
 
 
 def file_outcomes(rows: DataFrame) -> DataFrame:
@@ -88,18 +90,23 @@ def file_outcomes(rows: DataFrame) -> DataFrame:
 def load_whole_files(spark: SparkSession, folder: str, target: str, audit: str) -> DataFrame:
     """Load ride files as whole units: a file with any bad row loads
     nothing and is not recorded, so a later run retries it. Files already
-    in the audit table are skipped. Returns one outcome row per file seen."""
-    rows = read_ride_files(spark, folder)
+    in the audit table are skipped. Returns one outcome row per file seen; a
+    file without rows is accepted with none."""
+    rows, files = read_ride_files(spark, folder), list_ride_files(spark, folder)
     if path_exists(spark, audit):
-        rows = rows.join(
-            spark.read.parquet(audit).select(F.col("filename").alias("source_file")), "source_file", "left_anti"
-        )
+        recorded = spark.read.parquet(audit).select("filename")
+        files = files.join(recorded, "filename", "left_anti")
+        rows = rows.join(recorded.withColumnRenamed("filename", "source_file"), "source_file", "left_anti")
     flagged = file_outcomes(rows)
+    counts = flagged.groupBy(F.col("source_file").alias("filename")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if("bad").alias("_bad")
+    )
     report = write_and_read(
-        flagged.groupBy(F.col("source_file").alias("filename")).agg(
-            (F.count_if("bad") == 0).alias("accepted"),
-            F.count(F.lit(1)).alias("row_count"),
-            F.count_if("bad").alias("bad_rows"),
+        files.join(counts, "filename", "left").select(
+            "filename",
+            (F.coalesce("_bad", F.lit(0)) == 0).alias("accepted"),
+            F.coalesce("_rows", F.lit(0)).cast("bigint").alias("row_count"),
+            F.coalesce("_bad", F.lit(0)).cast("bigint").alias("bad_rows"),
         ),
         f"{audit}_outcomes/run-{uuid.uuid4().hex[:12]}",
     )

@@ -134,10 +134,27 @@ def top_trip_per_driver(spark: SparkSession, root: str, n: int = 1) -> DataFrame
 
 
 def page(trips: DataFrame, m: int, n: int) -> DataFrame:
-    """Rows m + 1 .. m + n in (requested_at, trip_id) order: each task keeps
-    its first m + n rows and only those are merged."""
+    """Rows m + 1 .. m + n in (requested_at, trip_id) order; trips without a
+    request time have no place in it.
+
+    Trips are counted per minute first, which tells the minutes that the page
+    touches and how many trips precede them. Only those minutes are sorted, so
+    a page deep in the table costs no more than the first one."""
+    minute = F.date_trunc("minute", F.col("requested_at")).cast("timestamp_ntz")
+    timed = trips.select("trip_id", "requested_at").where(F.col("requested_at").isNotNull())
+    counts = timed.groupBy(minute.alias("_minute")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    touched = counts.where((F.col("_before") < m + n) & (F.col("_before") + F.col("_n") > m))
+    first, last, skipped = touched.agg(
+        F.min("_minute").cast("string"), F.max("_minute").cast("string"), F.coalesce(F.min("_before"), F.lit(m))
+    ).first()
+    start, last_minute = (F.lit(t).cast("timestamp_ntz") for t in (first, last))
+    near = timed.where(
+        (F.col("requested_at") >= start) & (F.col("requested_at") < last_minute + F.expr("INTERVAL 1 MINUTE"))
+    )
     order = [F.col("requested_at").asc(), F.col("trip_id").asc()]
-    rows = trips.select("trip_id", "requested_at").orderBy(*order).offset(m).limit(n)
+    rows = near.orderBy(*order).offset(m - skipped).limit(n)
     return rows.select(
         (F.lit(m) + F.row_number().over(Window.orderBy(*order))).cast("bigint").alias("position"), "trip_id", "requested_at"
     )

@@ -18,8 +18,16 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.calendar import date_key, minutes_between
 from tripyard.functions.money import rounded_ratio, trip_fare
-from tripyard.operators.keys import first_per_key, insert_if_absent_large, staged_new_keys
-from tripyard.operators.storage import append_table, path_exists, read_or_empty, write_and_read
+from tripyard.operators.keys import first_per_key, insert_if_absent_large, max_key, staged_new_keys
+from tripyard.operators.storage import (
+    append_table,
+    latest_version,
+    path_exists,
+    read_or_empty,
+    staging_folder,
+    write_and_read,
+    write_version,
+)
 from tripyard.plans.calendar_dims import DIM_DATE_END, DIM_DATE_START, dim_date, dim_time
 from tripyard.plans.sql_text import rounded_ratio_sql
 from tripyard.schemas import TRIP_COLUMNS
@@ -134,9 +142,10 @@ def load_dimension(spark: SparkSession, wh: Warehouse, rows: DataFrame, natural:
     existing = spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame(
         [], rows.select(F.lit(None).cast("bigint").alias(key), *rows.columns).schema
     )
-    fresh, inserted = staged_new_keys(spark, existing, rows, [natural], key, f"{wh.root}/_staging/{table}")
-    if inserted or not path_exists(spark, path):
-        append_table(fresh.select(key, *rows.columns), path)
+    with staging_folder(spark, wh.root) as staging:
+        fresh, inserted = staged_new_keys(spark, existing, rows, [natural], key, staging)
+        if inserted or not path_exists(spark, path):
+            append_table(fresh.select(key, *rows.columns), path)
     return inserted
 
 
@@ -179,10 +188,13 @@ FACT_SCHEMA = (
 
 
 def high_water_mark(spark: SparkSession, wh: Warehouse):
-    """Latest requested_at in the fact, or None when the fact is empty."""
+    """Latest requested_at in the fact, or None when the fact is empty. Only
+    the newest month is read for it."""
     if not path_exists(spark, wh.path("fact_trips")):
         return None
-    return spark.read.parquet(wh.path("fact_trips")).agg(F.max("requested_at")).collect()[0][0]
+    fact = spark.read.parquet(wh.path("fact_trips"))
+    newest = fact.agg(F.max("month_key")).first()[0]
+    return fact.where(F.col("month_key") == newest).agg(F.max("requested_at")).first()[0]
 
 
 # Source columns the fact load extracts (the vehicle is not part of the fact).
@@ -260,48 +272,50 @@ def fact_measures(resolved: DataFrame) -> DataFrame:
     )
 
 
-def load_fact(spark: SparkSession, wh: Warehouse, extract: DataFrame) -> tuple[int, int]:
-    """Append resolvable new trips to the fact (partitioned by month) and
-    the others to ``fact_rejects``; returns (inserted, skipped)."""
-    resolved = write_and_read(resolve_keys(spark, wh, extract), f"{wh.root}/_staging/resolved", mode="overwrite")
-
-    def write_rejects() -> int:
-        rejects = resolved.where(F.col("reason").isNotNull()).select("trip_id", "reason")
-        skipped = rejects.count()
-        rej_path = wh.path("fact_rejects")
-        if path_exists(spark, rej_path):
-            rejects = rejects.join(spark.read.parquet(rej_path).select("trip_id"), "trip_id", "left_anti")
-        append_table(rejects, rej_path)
-        return skipped
+REJECT_SCHEMA = "trip_id bigint, reason string"
 
+
+def load_fact(spark: SparkSession, wh: Warehouse, extract: DataFrame) -> tuple[int, int]:
+    """Append resolvable new trips to the fact (partitioned by month) and put
+    the others into the rejects; returns (inserted, skipped)."""
     # Rejects and facts are written by independent jobs from parallel threads.
-    with ThreadPoolExecutor(max_workers=1) as pool:
-        rejected = pool.submit(write_rejects)
-        inserted = _insert_facts(spark, wh, resolved)
-        skipped = rejected.result()
-    return inserted, skipped
+    with staging_folder(spark, wh.root) as staging, ThreadPoolExecutor(max_workers=1) as pool:
+        resolved = write_and_read(resolve_keys(spark, wh, extract), f"{staging}/resolved")
+        rejected = pool.submit(_replace_rejects, spark, wh, resolved)
+        inserted = _insert_facts(spark, wh, resolved, f"{staging}/facts")
+        return inserted, rejected.result()
 
 
-def _insert_facts(spark: SparkSession, wh: Warehouse, resolved: DataFrame) -> int:
-    """Append the resolved trips not yet in the fact; returns how many."""
+def _replace_rejects(spark: SparkSession, wh: Warehouse, resolved: DataFrame) -> int:
+    """Write the rejects anew: those of this extract, and earlier ones whose
+    trips it did not judge again. Returns how many this extract has."""
+    rejects = resolved.where(F.col("reason").isNotNull()).select("trip_id", "reason")
+    earlier = insert_if_absent_large(resolved, read_rejects(spark, wh), ["trip_id"])
+    write_version(earlier.unionByName(rejects), wh.path("fact_rejects"))
+    return rejects.count()
+
+
+def _insert_facts(spark: SparkSession, wh: Warehouse, resolved: DataFrame, staging: str) -> int:
+    """Append the resolved trips not yet in the fact; returns how many.
+
+    The highest key of each load is kept in a small table, written before the
+    trips: a load that fails in between leaves a gap, never a key used twice."""
     good = fact_measures(resolved.where(F.col("reason").isNull()))
-    fact_path = wh.path("fact_trips")
+    fact_path, keys_path = wh.path("fact_trips"), wh.path("fact_trip_keys")
+    existing = read_fact(spark, wh)
+    highest_keys = spark.read.parquet(keys_path) if path_exists(spark, keys_path) else existing
     if path_exists(spark, fact_path):
-        stored = spark.read.parquet(fact_path)
         # Stored facts of these trips can only sit in months from the
         # extract's first month on: older month partitions are not read.
-        first_month = resolved.agg(F.min((F.col("date_key") / 100).cast("int"))).collect()[0][0]
-        candidates = stored if first_month is None else stored.where(F.col("month_key") >= first_month)
-        existing, keys_from = candidates.select("trip_key", "source_trip_id"), stored.select("trip_key")
-    else:
-        existing = spark.createDataFrame([], "trip_key bigint, source_trip_id bigint")
-        keys_from = existing
-    fresh, inserted = staged_new_keys(
-        spark, existing, good, ["source_trip_id"], "trip_key", f"{wh.root}/_staging/fact", keys_from=keys_from
-    )
+        first_month = resolved.agg(F.min((F.col("date_key") / 100).cast("int"))).first()[0]
+        existing = existing.where(F.col("month_key") >= F.lit(first_month or 0))
+    start = max_key(highest_keys, "trip_key")
+    fresh, inserted = staged_new_keys(spark, existing, good, ["source_trip_id"], "trip_key", staging, keys_from=highest_keys)
     if inserted:
+        append_table(spark.createDataFrame([(start + inserted,)], "trip_key bigint").coalesce(1), keys_path)
         rows = fresh.select(*FACT_COLUMNS).withColumn("month_key", (F.col("date_key") / 100).cast("int"))
-        append_table(rows, fact_path, partition_by=["month_key"])
+        # Tasks hold neighbouring times, so each writes few months and files.
+        append_table(rows.repartitionByRange("month_key", "requested_at"), fact_path, partition_by=["month_key"])
     return inserted
 
 
@@ -311,9 +325,9 @@ def read_fact(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 def read_rejects(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Rejected trips with their reason, without those that a later run loaded."""
-    loaded = read_fact(spark, wh).select(F.col("source_trip_id").alias("trip_id"))
-    return insert_if_absent_large(loaded, spark.read.parquet(wh.path("fact_rejects")), ["trip_id"])
+    """Trips that no load could resolve so far, with the reason."""
+    current = latest_version(spark, wh.path("fact_rejects"))
+    return spark.read.schema(REJECT_SCHEMA).parquet(current) if current else spark.createDataFrame([], REJECT_SCHEMA)
 
 
 def run_etl(spark: SparkSession, root: str, wh: Warehouse, as_of=None, lookback_days: int = 0) -> DataFrame:
@@ -334,6 +348,33 @@ def run_etl(spark: SparkSession, root: str, wh: Warehouse, as_of=None, lookback_
     return spark.createDataFrame(rows, "table_name string, inserted bigint, skipped bigint")
 
 
+def backfill(spark: SparkSession, root: str, wh: Warehouse, as_of=None) -> DataFrame:
+    """Load every source trip that the warehouse lacks, however old, earlier
+    rejects included, then compare source and warehouse by month."""
+    load_dimensions(spark, root, wh, as_of)
+    trips = read_table(spark, root, "trips")
+    loaded = read_fact(spark, wh).select(F.col("source_trip_id").alias("trip_id"))
+    missing = trips.join(loaded, "trip_id", "left_anti")
+    load_fact(spark, wh, extract_after(missing, read_table(spark, root, "trip_cancellations"), None))
+    return reconcile_months(trips, read_fact(spark, wh), read_rejects(spark, wh))
+
+
+def reconcile_months(trips: DataFrame, fact: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Per month of the request: source trips, loaded and rejected ones, and
+    the loaded fares."""
+    month = F.date_format("requested_at", "yyyy-MM").alias("month")
+    source = trips.groupBy(month).agg(F.count(F.lit(1)).alias("source_trips"))
+    loaded = fact.groupBy(month).agg(F.count(F.lit(1)).alias("_loaded"), F.sum("fare_amount").alias("_fare"))
+    rejected = trips.join(rejects, "trip_id", "left_semi").groupBy(month).agg(F.count(F.lit(1)).alias("_rejected"))
+    return source.join(loaded, "month", "left").join(rejected, "month", "left").select(
+        "month",
+        "source_trips",
+        F.coalesce("_loaded", F.lit(0)).cast("bigint").alias("loaded_trips"),
+        F.coalesce("_rejected", F.lit(0)).cast("bigint").alias("rejected_trips"),
+        F.coalesce("_fare", F.lit(0)).cast("decimal(20,2)").alias("total_fare"),
+    )
+
+
 def _fresh_warehouse(spark: SparkSession, folder: str | None) -> Warehouse:
     return Warehouse(folder or fresh_folder(spark, "ride_warehouse"))
 
@@ -437,6 +478,14 @@ UNION ALL SELECT 'fact_trips', count(*) FILTER (WHERE reason IS NULL), count(*)
 FROM (SELECT {_REJECT_CASE} AS reason FROM trips t)
 """
 
+WAREHOUSE_BACKFILL_SQL = f"""
+SELECT strftime(requested_at, '%Y-%m') AS month, count(*) AS source_trips,
+       count(*) FILTER (WHERE reason IS NULL) AS loaded_trips, count(*) FILTER (WHERE reason IS NOT NULL) AS rejected_trips,
+       CAST(coalesce(sum(round_even(coalesce(base_fare, 0) * coalesce(surge_multiplier, 0) + coalesce(tip_amount, 0)
+                                    - coalesce(discount_amount, 0), 2)) FILTER (WHERE reason IS NULL), 0) AS DECIMAL(20,2)) AS total_fare
+FROM (SELECT t.*, {_REJECT_CASE} AS reason FROM trips t) GROUP BY 1
+"""
+
 _REGION_CASE = "CASE WHEN country IS NOT NULL AND country <> 'USA' THEN 'International' " + " ".join(
     "WHEN state_province IN (" + ", ".join(f"'{s}'" for s in states) + f") THEN '{name}'"
     for name, states in CENSUS_REGIONS.items()

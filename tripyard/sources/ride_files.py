@@ -66,6 +66,13 @@ def read_ride_files(spark: SparkSession, folder_or_paths) -> DataFrame:
     return with_source_file(df)
 
 
+def list_ride_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The name of every ride file in a folder, files without rows included.
+    Only the listing is read, not the contents."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", RIDE_FILE_GLOB).load(folder)
+    return files.select(F.element_at(F.split("path", "/"), -1).alias("filename"))
+
+
 def write_ride_files(rides: DataFrame, folder: str) -> None:
     """Write rides as one CSV per ``source_file`` value.
 

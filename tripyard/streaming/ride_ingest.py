@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripyard.operators.keys import first_per_key
-from tripyard.operators.storage import append_table, path_exists, write_and_read
+from tripyard.operators.storage import append_table, path_exists, staging_folder, write_and_read
 from tripyard.plans.ride_loads import append_new_rides, batch_date, quarantine_rows, read_blocked_rides
 from tripyard.plans.ride_rules import split_rides
 from tripyard.schemas import RIDE_COLUMNS
@@ -76,28 +76,29 @@ def process_batch(spark: SparkSession, files: DataFrame, paths: IngestPaths) ->
     parsed = read_ride_files(spark, file_paths).join(
         names.select(F.col("filename").alias("source_file")), "source_file", "left_semi"
     )
-    # Parse the batch's files once; every step below reads the staged rows.
-    rows = write_and_read(parsed, f"{paths.checkpoint}_staging/batch", mode="overwrite")
-    valid, rejected = split_rides(rows)
-
-    quarantined = quarantine_rows(rejected)
-    if path_exists(spark, paths.quarantine):
-        quarantined = quarantined.join(
-            spark.read.parquet(paths.quarantine).select("source_file").distinct(), "source_file", "left_anti"
+    with staging_folder(spark, f"{paths.checkpoint}_batches") as staging:
+        # Parse the batch's files once; every step below reads the staged rows.
+        rows = write_and_read(parsed, staging)
+        valid, rejected = split_rides(rows)
+
+        quarantined = quarantine_rows(rejected)
+        if path_exists(spark, paths.quarantine):
+            quarantined = quarantined.join(
+                spark.read.parquet(paths.quarantine).select("source_file").distinct(), "source_file", "left_anti"
+            )
+        append_table(quarantined, paths.quarantine)
+
+        first = first_per_key(valid.select(*RIDE_COLUMNS, "source_file"), ["ride_id"], ["source_file"] + RIDE_COLUMNS[1:])
+        append_new_rides(spark, first, paths.target)
+
+        counts = rows.groupBy(F.col("source_file").alias("filename")).agg(F.count(F.lit(1)).alias("_n"))
+        audit_rows = names.join(counts, "filename", "left").select(
+            "filename",
+            batch_date(F.col("filename")).alias("batch_date"),
+            F.coalesce("_n", F.lit(0)).cast("int").alias("row_count"),
+            F.localtimestamp().alias("processed_at"),
         )
-    append_table(quarantined, paths.quarantine)
-
-    first = first_per_key(valid.select(*RIDE_COLUMNS, "source_file"), ["ride_id"], ["source_file"] + RIDE_COLUMNS[1:])
-    append_new_rides(spark, first, paths.target)
-
-    counts = rows.groupBy(F.col("source_file").alias("filename")).agg(F.count(F.lit(1)).alias("_n"))
-    audit_rows = names.join(counts, "filename", "left").select(
-        "filename",
-        batch_date(F.col("filename")).alias("batch_date"),
-        F.coalesce("_n", F.lit(0)).cast("int").alias("row_count"),
-        F.localtimestamp().alias("processed_at"),
-    )
-    append_table(audit_rows, paths.audit)
+        append_table(audit_rows, paths.audit)
 
 
 def ingest_new_files(spark: SparkSession, paths: IngestPaths) -> None:
