@@ -72,9 +72,8 @@ def delete_drivers(spark: SparkSession, root: str, ids: DataFrame, folder: str |
 
 def retire_methods(methods: DataFrame, trips: DataFrame, retired: DataFrame):
     """(new payment_methods, new trips): retired methods removed and trips
-    that used them set to NULL (ON DELETE SET NULL). The retired id list
-    is a small lookup and is broadcast."""
-    ids = F.broadcast(retired.select(F.col("payment_method_id").alias("_retired")).distinct())
+    that used them set to NULL (ON DELETE SET NULL)."""
+    ids = retired.select(F.col("payment_method_id").alias("_retired")).distinct()
     new_methods = methods.join(retired.select("payment_method_id"), "payment_method_id", "left_anti")
     marked = trips.join(ids, trips["payment_method_id"] == ids["_retired"], "left")
     new_trips = marked.withColumn(

@@ -195,13 +195,13 @@ def high_cancellation_drivers(spark: SparkSession, root: str, threshold=20) -> D
 
 
 def trip_log(trips, drivers, passengers, locations) -> DataFrame:
-    """Completed trips with names and both cities; the fixed locations
-    lookup is broadcast, people tables are joined by adaptive execution."""
+    """Completed trips with names and both cities. Spark broadcasts a lookup
+    where its size allows and splits busy keys otherwise."""
     t = trips.where(F.col("status") == "completed")
     d = drivers.select("driver_id", F.col("name").alias("driver_name"))
     p = passengers.select("passenger_id", F.col("name").alias("passenger_name"))
-    pick = F.broadcast(locations.select(F.col("location_id").alias("pickup_location_id"), F.col("city_name").alias("pickup_city")))
-    drop = F.broadcast(locations.select(F.col("location_id").alias("dropoff_location_id"), F.col("city_name").alias("dropoff_city")))
+    pick = locations.select(F.col("location_id").alias("pickup_location_id"), F.col("city_name").alias("pickup_city"))
+    drop = locations.select(F.col("location_id").alias("dropoff_location_id"), F.col("city_name").alias("dropoff_city"))
     return (
         t.join(d, "driver_id")
         .join(p, "passenger_id")
@@ -252,7 +252,7 @@ def promo_usage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def discount_check(trips: DataFrame, codes: DataFrame) -> DataFrame:
-    c = F.broadcast(codes.select("promo_code_id", "discount_type", "discount_value"))
+    c = codes.select("promo_code_id", "discount_type", "discount_value")
     base = F.col("base_fare")
     raw = (
         F.when(F.col("discount_type") == "percent", base * F.col("discount_value") / F.lit(100))
