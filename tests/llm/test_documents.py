@@ -85,6 +85,17 @@ def test_measures_match_counting(docs, rows):
         assert row.base_failed == (len(own) < 50 or 100 * len(repeated) > 50 * len(own))
 
 
+def test_minor_faults_stay_only_on_trusted_hosts(spark):
+    clean = " ".join(f"word{i}" for i in range(80))
+    symbols, short = clean + " #" * 20, "too short"
+    # Each host's texts: clean ones, ones with many symbols, short ones.
+    hosts = {"good": (97, 2, 1), "usual": (80, 10, 10), "poor": (70, 15, 15), "tiny": (1, 1, 0), None: (40, 5, 5)}
+    rows = [(kind, text, host) for host, times in hosts.items() for kind, text, n in zip(("clean", "symbols", "short"), (clean, symbols, short), times, strict=True) for _ in range(n)]
+    kept = quality_rules.judge(spark.createDataFrame(rows, "kind string, text string, source string")).where("kept").collect()
+    expected = {("clean", host): times[0] for host, times in hosts.items()} | {("symbols", "good"): 2}
+    assert Counter((r.kind, r.source) for r in kept) == expected
+
+
 def test_personal_data_spans_and_masks(spark):
     text = "é mail a.b@c.example, +1 (269) 555-3296, card 4111 1111 1111 1111, iban DE89370400440532013000, 10.0.0.256 and 10.0.0.255"
     kinds = [text[start:end] for _, start, end, _ in personal_data.spans_in(text)]

@@ -4,9 +4,10 @@ Every document is measured against fixed rules. A document that breaks a
 base rule (too short, or mostly repeated phrases) is dropped at once.
 Failures are then counted per host (``source``), and each host's failure
 rate is shrunk towards the overall rate by a beta prior fitted to all
-hosts, so a host with few documents is not condemned by chance. Documents
-of a failing host must also be free of the minor faults (many symbols or
-many repeated lines) that are tolerated elsewhere.
+hosts, so a host with few documents is not trusted by chance. Minor faults
+(many symbols or many repeated lines) are tolerated only on trusted hosts,
+those that fail far less often than all hosts together; elsewhere they drop
+the document as well.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MAX_SYMBOL_PERCENT = 10
 MAX_DUPLICATE_LINES = 5
-MAX_HOST_RATE = 0.5
+# A host is trusted if its failure rate is at most this share of the overall rate.
+TRUSTED_SHARE = 0.5
 # Verdicts of up to this many hosts are sent to every task; more are joined by a shuffle.
 BROADCAST_HOSTS = 100_000
 
@@ -96,15 +98,16 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def host_rates(measured: DataFrame) -> DataFrame:
-    """Documents, failures and shrunk failure rate of every host. The beta
-    prior has the mean and variance of the hosts' own rates; if they do not
-    vary, it weighs as much as one document."""
+    """Documents, failures and shrunk failure rate of every host, and whether
+    it is ``trusted``. The beta prior has the overall rate as its mean and the
+    variance of the hosts' own rates; if they do not vary, it weighs as much
+    as one document."""
     hosts = measured.groupBy("source").agg(F.count("*").alias("n"), F.count_if(F.col("base_failed") | F.col("minor_fault")).alias("failed"))
     hosts = write_and_read(hosts, fresh_folder(measured.sparkSession, "host-rates"))
     n, failed, variance = hosts.agg(F.sum("n"), F.sum("failed"), F.var_pop(F.col("failed") / F.col("n"))).first()
     mean = failed / n if n else 0.0
     weight = max(1.0, mean * (1 - mean) / variance - 1) if variance else 1.0
-    return hosts.withColumn("rate", (F.col("failed") + mean * weight) / (F.col("n") + weight))
+    return hosts.withColumn("rate", (F.col("failed") + mean * weight) / (F.col("n") + weight)).withColumn("trusted", F.col("rate") <= TRUSTED_SHARE * mean)
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -112,12 +115,12 @@ def judge(docs: DataFrame) -> DataFrame:
     ``base_failed`` and the verdict ``kept``. Documents without a source are
     judged as one host; a column named ``kept`` is replaced."""
     measured = measure(docs.drop("kept"))
-    failing = host_rates(measured).where(F.col("rate") > MAX_HOST_RATE).select(F.col("source").alias("failing_host"), F.lit(True).alias("strict"))
-    if failing.count() <= BROADCAST_HOSTS:
-        failing = F.broadcast(failing)
-    joined = measured.join(failing, F.col("source").eqNullSafe(F.col("failing_host")), "left")
-    faulty = F.col("strict").isNotNull() & F.col("minor_fault")
-    return joined.withColumn("kept", ~(F.col("base_failed") | faulty)).drop("failing_host", "strict", "minor_fault")
+    trusted = host_rates(measured).where("trusted").select(F.col("source").alias("trusted_host"), F.lit(True).alias("tolerant"))
+    if trusted.count() <= BROADCAST_HOSTS:
+        trusted = F.broadcast(trusted)
+    joined = measured.join(trusted, F.col("source").eqNullSafe(F.col("trusted_host")), "left")
+    faulty = F.col("tolerant").isNull() & F.col("minor_fault")
+    return joined.withColumn("kept", ~(F.col("base_failed") | faulty)).drop("trusted_host", "tolerant", "minor_fault")
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
