@@ -24,6 +24,25 @@ def test_classifier_tells_held_out_texts_apart(spark):
     assert all(0 <= score <= 1 for score in scores.values())
 
 
+def test_classifier_learns_from_long_texts(spark):
+    halves = VOCABULARY[::2], VOCABULARY[1::2]
+    rows = [(i, " ".join(RNG.choices(halves[i % 2], k=1000)), i % 2) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality_classifier.fit(docs, docs.where(~quality_classifier.is_held_out()).select("doc_id", "quality"))
+    scores = quality_classifier.score(docs.where(quality_classifier.is_held_out()), model).collect()
+    assert len(scores) > 30 and all((r.score >= 0.5) == r.doc_id % 2 for r in scores)
+
+
+def test_full_dictionary_holds_a_piece_of_every_text(spark, monkeypatch):
+    # 100 texts of two fifths of 500 rows need about 25,000 bytes for one piece each.
+    monkeypatch.setattr(quality_classifier, "DICTIONARY_BYTES", 32_000)
+    rows = [(i, f"<{i}> " * (300 + i), i % 2) for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality_classifier.fit(docs, docs)
+    held = [{i for i, _, label in rows if label == side and f"<{i}>".encode() in examples} for side, examples in enumerate((model.bad, model.good))]
+    assert all(len(ids) > 70 and max(ids) > 480 for ids in held)
+
+
 def test_copied_and_reworded_items_are_found(spark):
     items = [(i, sentence(30)) for i in range(40)]
     reworded = items[3][1].split()

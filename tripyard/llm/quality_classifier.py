@@ -8,7 +8,9 @@ byte), is calibrated to a probability by logistic regression.
 
 The model is fitted on bounded samples of labelled rows: ``DICTIONARY_ROWS``
 rows of each label for the dictionaries and ``CALIBRATION_ROWS`` others for
-the calibration, chosen by a hash of doc_id. Every text is scored whole.
+the calibration, chosen by a hash of doc_id. A dictionary holds up to
+``PIECES`` pieces of each of its texts, taken from all over the text, and at
+least one of every text. Every text is scored whole.
 """
 
 from __future__ import annotations
@@ -26,7 +28,9 @@ from pyspark.sql import functions as F
 from tripyard.sources.tables import read_table
 
 DICTIONARY_ROWS = 4000
-DICTIONARY_TEXT_BYTES = 2000
+# One piece of each of the DICTIONARY_ROWS texts fits into DICTIONARY_BYTES.
+PIECE_BYTES = 250
+PIECES = 8
 DICTIONARY_BYTES = 1 << 20
 CALIBRATION_ROWS = 8000
 LEVEL = 6
@@ -88,6 +92,22 @@ def _sampled_texts(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
+def _pieces() -> Column:
+    """Bytes of ``text`` in ``PIECES`` pieces at even distances from its start
+    to its end. Shorter texts are cut without gaps and leave pieces empty."""
+    spread = F.floor((F.octet_length("text") - PIECE_BYTES) / (PIECES - 1))
+    step = F.greatest(F.lit(PIECE_BYTES), spread).cast("int")
+    return F.array(*(F.substring(F.col("text").cast("binary"), step * i + 1, F.lit(PIECE_BYTES)) for i in range(PIECES)))
+
+
+def _dictionary(texts: list[list[bytes]]) -> bytes:
+    """One piece of every text, then another of every text that has more, and
+    so on while there is room. The texts begin with different pieces."""
+    filled = [[piece for piece in text if piece] for text in texts]
+    chosen = [text[(row + turn) % len(text)] for turn in range(PIECES) for row, text in enumerate(filled) if turn < len(text)]
+    return b"\n".join(chosen)[:DICTIONARY_BYTES] or b"\n" * 8
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit to ``labels`` (doc_id, quality of 0 or 1). Two fifths of the rows
     may serve the dictionaries and the rest the calibration. Rows without an
@@ -98,9 +118,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
     examples = []
     for label in (0, 1):
         texts = _sampled_texts(docs, labels.where(for_dictionary & (F.col("quality") == label)), DICTIONARY_ROWS)
-        short = texts.where(F.octet_length("text").between(1, DICTIONARY_TEXT_BYTES)).select("doc_id", "text").collect()
-        joined = b"\n".join(row.text.encode() for row in sorted(short))
-        examples.append(joined[:DICTIONARY_BYTES] or b"\n" * 8)
+        rows = texts.where("text <> ''").select(F.xxhash64("doc_id"), "doc_id", _pieces()).collect()
+        examples.append(_dictionary([pieces for _, _, pieces in sorted(rows)]))
     bad, good = examples
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
