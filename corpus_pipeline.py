@@ -28,10 +28,17 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates: five-word shingles,
-    similarity of at least 0.8."""
-    removed = duplicate_groups(docs, Similarity(words=5, percent=80)).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(removed.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near-duplicates, the one with the
+    smallest doc_id: five-word shingles, similarity of at least 0.8. Rows are
+    numbered and judged one by one, as a doc_id may come twice, with the same
+    text or another. Rows without a doc_id stay."""
+    rows = write_and_read(docs.withColumn("row_id", F.monotonically_increasing_id()), fresh_folder(spark, "numbered"))
+    named = rows.where("doc_id is not null")
+    groups = duplicate_groups(named.select(F.col("row_id").alias("doc_id"), "text"), Similarity(words=5, percent=80))
+    members = named.select("row_id", "doc_id").join(groups.select(F.col("doc_id").alias("row_id"), "component_id"), "row_id")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_id")).alias("first")).select("first.row_id")
+    stay = first.unionByName(rows.where("doc_id is null").select("row_id"))
+    return rows.join(stay.hint("shuffle_hash"), "row_id", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
