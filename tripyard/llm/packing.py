@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm.encoders import byte_level_encoder, tokenizer_path
+from tripyard.llm.encoders import tokenizer_path, word_encoder
 from tripyard.llm.words import slices
 from tripyard.operators.storage import write_and_read
 from tripyard.session import fresh_folder
@@ -64,12 +64,14 @@ def document_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame
     than ``capacity`` are cut, and all but their first piece are full."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end_mark = byte_level_encoder(tokenizer), SEPARATOR_ID.to_bytes(4, "little")
+        encoder, end_mark = word_encoder(tokenizer), SEPARATOR_ID.to_bytes(4, "little")
         for batch in batches:
             for begin, end in slices(batch.column(1)):
                 rows, pieces, starts, lengths, sums = [], [], [], [], []
-                for row, ids in enumerate(encoder.encode(batch.column(1).slice(begin, end - begin).fill_null("").to_pylist()), begin):
-                    ids += end_mark
+                found, edges = encoder.encode(batch.column(1).slice(begin, end - begin))
+                found = found.astype("<u4")
+                for row in range(begin, end):
+                    ids = found[edges[row - begin] : edges[row - begin + 1]].tobytes() + end_mark
                     total, start, piece = len(ids) // 4, 0, 0
                     while start < total:
                         length = (total - start - 1) % capacity + 1 if piece == 0 else capacity

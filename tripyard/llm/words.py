@@ -117,10 +117,11 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.
     return mix(out)
 
 
-def words_of(texts: pa.Array, lower: bool = False) -> Words:
-    """All words of ``texts``; ``lower`` hashes A-Z as a-z."""
+def words_of(texts: pa.Array, lower: bool = False, separators: np.ndarray = SEPARATORS) -> Words:
+    """All words of ``texts``; ``lower`` hashes A-Z as a-z. ``separators``
+    flags the bytes between words."""
     data, offsets = text_buffer(texts)
-    gap = SEPARATORS[data]
+    gap = separators[data]
     edges = offsets[:-1][np.diff(offsets) > 0]
     before = np.ones(len(data), dtype=bool)
     before[1:] = gap[:-1]
@@ -129,7 +130,10 @@ def words_of(texts: pa.Array, lower: bool = False) -> Words:
     after[:-1] = gap[1:]
     after[edges[1:] - 1] = True
     starts, ends = np.flatnonzero(~gap & before), np.flatnonzero(~gap & after) + 1
-    hashes = span_hashes(data, starts, _LOWER_VALUES if lower else _BYTE_VALUES)
+    values = _LOWER_VALUES if lower else _BYTE_VALUES
+    if separators is not SEPARATORS:
+        values = np.where(separators, np.uint64(0), values)
+    hashes = span_hashes(data, starts, values)
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets), hashes)
 
 
