@@ -219,11 +219,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     names=["file", "doc_id", "place", "n_tokens", "ids"],
                 )
 
-    # One row for each file, so this window is small.
+    # One row for each file, so this window is small and fits every task.
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = pages.groupBy("file").agg(F.sum("n_ids").alias("n_ids")).select("file", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("files_before"))
     documents = pages.mapInArrow(read, "file int, doc_id long, place long, n_tokens long, ids binary")
-    return documents.join(files, "file").select("doc_id", (F.col("files_before") + F.col("place")).alias("start"), "n_tokens", "ids")
+    return documents.join(F.broadcast(files), "file").select("doc_id", (F.col("files_before") + F.col("place")).alias("start"), "n_tokens", "ids")
 
 
 def documents_in_token_files(spark: SparkSession, folder: str) -> DataFrame:
