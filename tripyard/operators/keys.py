@@ -43,6 +43,21 @@ def insert_if_absent_large(existing: DataFrame, batch: DataFrame, keys: list[str
     return batch.join(held, on=keys, how="left_anti")
 
 
+def look_up(df: DataFrame, on: str, lookup: DataFrame, key: str, value: str, alias: str) -> DataFrame:
+    """``df`` with the ``value`` that ``lookup`` holds for each row's ``on`` in
+    its column ``key``, named ``alias``; NULL where it holds none.
+
+    A looked-up key that stands on several rows, even with equal values, stops
+    the job with that key in the error. Keys that no row asks for may repeat.
+    The lookup is reduced to one row per key first, so no row of ``df`` is
+    repeated, and the check filters joined rows, so it is made whatever
+    columns are read in the end."""
+    held = lookup.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_looked_up")).agg(F.min(value).alias(alias), F.count(F.lit(1)).alias("_holders"))
+    several = F.raise_error(F.concat(F.lit(f"{alias}: several rows hold "), F.col("_looked_up").cast("string"))).cast("boolean")
+    joined = df.join(held, df[on] == held["_looked_up"], "left")
+    return joined.where(F.when(F.col("_holders") > 1, several).otherwise(F.lit(True))).drop("_looked_up", "_holders")
+
+
 def max_key(existing: DataFrame, key_column: str) -> int:
     """Largest key already assigned (0 for an empty table); one scalar."""
     if existing.isEmpty():

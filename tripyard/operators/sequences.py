@@ -101,6 +101,37 @@ def value_at_offset(
     return keyed.join(other, [*GROUP_KEY, position], "left")
 
 
+def with_trailing_sum(df: DataFrame, group: str, ts: str, tiebreak: str, value: str, n: int, total: str, rows: str, chunk: str = "day") -> DataFrame:
+    """Add the sum of ``value`` over this row and up to ``n`` - 1 rows before
+    it in its group (``total``), and the number of these rows (``rows``).
+
+    A window sums inside each (group, day) chunk. What the first rows of a
+    chunk lack is carried over: each chunk passes on its last n - 1 values, and
+    the few lists before a chunk hold all that it can need."""
+    chunked = _with_group_key(df, group).withColumn("_chunk", _chunk(ts, chunk))
+    own = Window.partitionBy(*GROUP_KEY, "_chunk")
+    ordered = own.orderBy(F.col(ts).asc_nulls_first(), F.col(tiebreak).asc_nulls_first())
+    local = chunked.withColumn("_lpos", F.row_number().over(ordered)).withColumn("_lsum", F.sum(value).over(ordered.rowsBetween(1 - n, 0)))
+    if n == 1:
+        return local.withColumn(total, F.col("_lsum")).withColumn(rows, F.lit(1)).drop("_chunk", "_lpos", "_lsum")
+    last = local.withColumn("_crows", F.count(F.lit(1)).over(own)).where(F.col("_crows") - F.col("_lpos") < n - 1)
+    # Values sit in structs, as lists leave out bare NULLs.
+    tails = last.groupBy(*GROUP_KEY, "_chunk").agg(F.array_sort(F.collect_list(F.struct("_lpos", F.col(value).alias("v")))).alias("_tail"))
+    before = Window.partitionBy(*GROUP_KEY).orderBy("_chunk").rowsBetween(1 - n, -1)
+    carried = F.flatten(F.collect_list("_tail").over(before))
+    chunks = tails.select(*GROUP_KEY, "_chunk", carried.alias("_carried"))
+    lacking = F.greatest(F.lit(0), F.least(F.lit(n) - F.col("_lpos"), F.size("_carried")))
+    taken = F.slice("_carried", F.size("_carried") - lacking + 1, lacking)
+    zero = F.lit(0).cast(dict(local.dtypes)["_lsum"])
+    earlier = F.aggregate(taken, zero, lambda out, row: (out + F.coalesce(row["v"], F.lit(0))).cast(dict(local.dtypes)["_lsum"]))
+    return (
+        local.join(chunks, [*GROUP_KEY, "_chunk"])
+        .withColumn(total, F.coalesce("_lsum", zero) + F.when(lacking > 0, earlier).otherwise(zero))
+        .withColumn(rows, F.least(F.col("_lpos"), F.lit(n)) + lacking)
+        .drop("_chunk", "_lpos", "_lsum", "_carried")
+    )
+
+
 def with_neighbours(
     df: DataFrame, group: str, ts: str, tiebreak: str, value: str, prev_alias: str, next_alias: str, chunk: str = "day"
 ) -> DataFrame:

@@ -132,7 +132,8 @@ def write_search_lists(results: DataFrame, folder: str) -> int:
         F.sort_array(F.collect_list(F.struct("page", "position", "imdb_id", "title", "year", "type", "poster"))).alias("results")
     )
     docs = per_keyword.select(
-        F.concat(F.lit("search_"), F.url_encode("keyword")).alias("name"),
+        # No encoded keyword holds "~", so a list without a keyword has a name of its own.
+        F.concat(F.lit("search_"), F.coalesce(F.url_encode("keyword"), F.lit("~"))).alias("name"),
         F.to_json(F.struct("keyword", "results")).alias("body"),
     )
     return write_documents(docs, "name", "body", folder)
@@ -146,7 +147,7 @@ def land_responses(spark: SparkSession, captures: DataFrame, landing: str, misse
     the misses with their error to a table. Movies already landed in the
     folder are skipped."""
     first = landed_responses(captures)
-    fresh = first.join(landed_names(spark, landing, "tt*.json").select(F.col("name").alias("imdb_id")), "imdb_id", "left_anti")
+    fresh = first.join(landed_names(spark, landing).select(F.col("name").alias("imdb_id")), "imdb_id", "left_anti")
     fresh = write_and_read(fresh, f"{landing}_manifest/run-{uuid.uuid4().hex[:12]}")
     write_documents(fresh, "imdb_id", "payload", landing)
     write_version(fetch_misses(captures), misses_path)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripyard.functions.text import clean_name
-from tripyard.operators.keys import insert_if_absent_large, staged_new_keys
+from tripyard.operators.keys import insert_if_absent_large, look_up, staged_new_keys
 from tripyard.operators.rules import Rule, split_valid
 from tripyard.operators.storage import append_table, path_exists, read_or_empty, staging_folder, write_and_read
 from tripyard.plans.ride_rules import LOADED_RIDES_CTE, loaded_rides
@@ -136,6 +136,29 @@ def trips_from_rides(loaded: DataFrame, drivers, passengers, locations, payment_
     )
 
 
+def account_lookup(accounts: DataFrame, id_column: str) -> DataFrame:
+    """Cleaned names of accounts with the smallest id that bears each."""
+    return accounts.groupBy(clean_name("name").alias("name")).agg(F.min(id_column).alias(id_column))
+
+
+def with_account_ids(loaded: DataFrame, drivers: DataFrame, passengers: DataFrame) -> DataFrame:
+    """ride_id of every loaded ride with the ids that two lookups (name and
+    driver_id or passenger_id) hold for its cleaned names. An unknown name
+    gives NULL; a ride's name that a lookup holds twice stops the job."""
+    named = loaded.select("ride_id", clean_name("driver_name").alias("_driver"), clean_name("passenger_name").alias("_passenger"))
+    found = look_up(named, "_driver", drivers, "name", "driver_id", "driver_id")
+    found = look_up(found, "_passenger", passengers, "name", "passenger_id", "passenger_id")
+    return found.select("ride_id", "driver_id", "passenger_id")
+
+
+def scalar_lookup(spark: SparkSession, root: str, drivers: DataFrame | None = None, passengers: DataFrame | None = None) -> DataFrame:
+    """Account ids of the loaded rides' drivers and passengers, from the
+    stored accounts or from other lookups of name and id."""
+    drivers = drivers or account_lookup(read_table(spark, root, "drivers"), "driver_id")
+    passengers = passengers or account_lookup(read_table(spark, root, "passengers"), "passenger_id")
+    return with_account_ids(loaded_rides(read_table(spark, root, "rides")), drivers, passengers)
+
+
 def normalize_rides(spark: SparkSession, loaded: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write the four lookups, then the trips; returns the written tables.
     The lookups are independent, so they load from parallel threads."""

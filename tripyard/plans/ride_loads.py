@@ -36,11 +36,12 @@ def read_blocked_rides(spark: SparkSession, path: str) -> DataFrame:
 
 def append_new_rides(spark: SparkSession, rides: DataFrame, target: str) -> None:
     """Append rides whose ride_id the target does not hold yet. Only the
-    target partitions between the first and last block of these rides are read."""
+    target partitions whose blocks these rides touch are read."""
     new_rows = rides.select(*RIDE_COLUMNS).withColumn("ride_block", ride_block())
     if path_exists(spark, target):
-        lowest, highest = new_rows.agg(F.min("ride_block"), F.max("ride_block")).first()
-        stored = spark.read.schema(TARGET_SCHEMA).parquet(target).where(F.col("ride_block").between(lowest, highest))
+        # A table has a few thousand blocks at most, so their numbers fit a filter.
+        blocks = [row.ride_block for row in new_rows.select("ride_block").distinct().collect()]
+        stored = spark.read.schema(TARGET_SCHEMA).parquet(target).where(F.col("ride_block").isin(blocks))
         keys = new_rows.select("ride_block", "ride_id")
         held = stored.select("ride_block", "ride_id").join(keys, ["ride_block", "ride_id"], "left_semi")
         new_rows = new_rows.join(held, ["ride_block", "ride_id"], "left_anti")

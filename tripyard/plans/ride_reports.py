@@ -260,10 +260,8 @@ def loyalty_drivers(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
 
 def above_average(loaded: DataFrame) -> DataFrame:
     """fare > sum / count, tested exactly as fare * count > sum."""
-    totals = loaded.agg(F.sum("fare_amount").alias("s"), F.count(F.lit(1)).alias("n"))
-    total_sum = totals.select("s").scalar()
-    total_count = totals.select(F.col("n").cast("decimal(20,0)")).scalar()
-    return loaded.where(F.col("fare_amount") * total_count > total_sum).select(
+    totals = loaded.agg(F.struct(F.sum("fare_amount").alias("sum"), F.count(F.lit(1)).cast("decimal(20,0)").alias("n"))).scalar()
+    return loaded.where(F.col("fare_amount") * totals["n"] > totals["sum"]).select(
         "ride_id", "driver_name", "fare_amount"
     )
 

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tripyard.operators.keys import first_per_key
 from tripyard.operators.rules import Rule, max_length, not_null, split_valid, violations
+from tripyard.operators.storage import write_and_read
 from tripyard.schemas import RIDE_COLUMNS
+from tripyard.session import fresh_folder
 
 RIDE_STATUSES = ["no_show", "completed", "cancelled"]
 REQUIRED_COLUMNS = [
@@ -67,11 +69,18 @@ def split_rides(rides: DataFrame):
 
 
 def loaded_rides(rides: DataFrame) -> DataFrame:
-    """Valid rides, one row per ride_id, the twelve table columns."""
+    """Valid rides, one row per ride_id, the twelve table columns.
+
+    Repeated ride ids are found and written first. Only their rows are then
+    compared as a whole; all others pass unshuffled, with just the columns
+    that the reader asks for, as long as Spark can broadcast the repeated ids."""
     valid, _ = split_rides(rides)
     valid = valid.select(*RIDE_COLUMNS, "source_file")
-    first = first_per_key(valid, ["ride_id"], ["source_file"] + [c for c in RIDE_COLUMNS if c != "ride_id"])
-    return first.select(*RIDE_COLUMNS)
+    repeated = valid.groupBy("ride_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("ride_id").alias("repeated_id"))
+    repeated = write_and_read(repeated, fresh_folder(rides.sparkSession, "repeated-rides"))
+    held = valid["ride_id"].eqNullSafe(repeated["repeated_id"])
+    first = first_per_key(valid.join(repeated, held, "left_semi"), ["ride_id"], ["source_file"] + [c for c in RIDE_COLUMNS if c != "ride_id"])
+    return valid.join(repeated, held, "left_anti").select(*RIDE_COLUMNS).unionByName(first.select(*RIDE_COLUMNS))
 
 
 RULE_VIOLATIONS_SQL = """

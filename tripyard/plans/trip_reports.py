@@ -8,7 +8,9 @@ it and otherwise shuffles, splitting skewed keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.functions.calendar import day_of_week_sunday0, display_label, elapsed_microseconds, iso_week
@@ -19,6 +21,11 @@ from tripyard.schemas import TRIP_COLUMNS
 from tripyard.session import fresh_folder
 from tripyard.sources.tables import read_table
 
+# The lookup layout cuts drivers and request times into 2 ** LAYOUT_BITS ranges
+# each and deals their cells to LAYOUT_FILES files; raise it with the table.
+LAYOUT_BITS = 5
+LAYOUT_FILES = 64
+
 OPERATIONAL_TABLES = [
     "drivers",
     "passengers",
@@ -345,13 +352,30 @@ def trips_for_driver(spark: SparkSession, root: str, driver_id=7, status=None) -
     return for_driver(spark, _t(spark, root, "trips"), driver_id, status)
 
 
-def write_lookup_layout(trips: DataFrame, path: str) -> None:
-    """Store trips partitioned by status, each file sorted by driver and
-    request time, so status lookups prune folders and driver/time lookups
-    skip row groups by their min/max statistics. Range partitioning on
-    (status, driver, time) spreads a hot driver over several files."""
+def _interleaved(*places: Column) -> Column:
+    """Position on a Z-shaped curve: the bits of whole numbers below
+    ``2 ** LAYOUT_BITS``, taken in turn, the highest first."""
+    bits = [F.shiftright(place, bit).bitwiseAND(1) for bit in reversed(range(LAYOUT_BITS)) for place in places]
+    return reduce(lambda out, bit: F.shiftleft(out, 1).bitwiseOR(bit), bits)
+
+
+def _equal_shares(trips: DataFrame, column: Column) -> Column:
+    """Which of ``2 ** LAYOUT_BITS`` ranges with about as many trips each holds
+    a value. The limits are approximate, which only makes ranges uneven."""
+    shares = [i / 2**LAYOUT_BITS for i in range(1, 2**LAYOUT_BITS)]
+    limits = trips.agg(F.percentile_approx(column, shares, 1000)).first()[0] or []
+    return F.size(F.filter(F.array(*map(F.lit, limits)), lambda limit: limit < column)) if limits else F.lit(0)
+
+
+def write_lookup_layout(trips: DataFrame, path: str, files: int = LAYOUT_FILES) -> None:
+    """Store trips partitioned by status in about ``files`` files, each sorted
+    by driver and request time. Files follow a Z-shaped curve over driver and
+    time, so each covers a small range of both: a lookup by status prunes
+    folders, and one by driver, by time or by both reads few files and skips
+    the others by their statistics. A hot driver is spread over times."""
+    driver, time = F.coalesce("driver_id", F.lit(-1)), F.coalesce(F.unix_seconds(F.col("requested_at").cast("timestamp")), F.lit(0))
     (
-        trips.repartitionByRange("status", "driver_id", "requested_at")
+        trips.repartitionByRange(files, "status", _interleaved(_equal_shares(trips, time), _equal_shares(trips, driver)))
         .sortWithinPartitions("driver_id", "requested_at")
         .write.mode("errorifexists")
         .partitionBy("status")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.money import rounded_ratio, trip_fare
 from tripyard.operators.ranking import rank_values
-from tripyard.operators.sequences import value_at_offset, with_neighbours, with_positions
+from tripyard.operators.sequences import with_neighbours, with_positions, with_trailing_sum
 from tripyard.plans.sql_text import rounded_ratio_sql
 from tripyard.sources.tables import read_table
 
@@ -103,17 +103,11 @@ def share_of_driver_total(spark: SparkSession, root: str) -> DataFrame:
 
 
 def moving_average(trips: DataFrame, n: int = 3) -> DataFrame:
-    """Mean of this trip and the n - 1 before it: the difference of two
-    running sums, found by joining on (driver, position - n)."""
+    """Mean of this trip and the n - 1 before it, fewer for a driver's first trips."""
     if n < 1:
         raise ValueError("n must be at least 1")
-    positioned = with_positions(trips, "driver_id", "requested_at", "trip_id", value="fare_amount")
-    earlier = value_at_offset(positioned, "driver_id", "_pos", "_rows_prefix", -n, "_prefix_before")
-    window_sum = F.col("_rows_prefix") - F.coalesce(F.col("_prefix_before"), F.lit(0))
-    window_len = F.least(F.col("_pos"), F.lit(n))
-    return earlier.select(
-        "trip_id", "driver_id", "fare_amount", rounded_ratio(window_sum, window_len, 2, "decimal(12,2)").alias("moving_avg")
-    )
+    summed = with_trailing_sum(trips, "driver_id", "requested_at", "trip_id", "fare_amount", n, "_sum", "_rows")
+    return summed.select("trip_id", "driver_id", "fare_amount", rounded_ratio("_sum", "_rows", 2, "decimal(12,2)").alias("moving_avg"))
 
 
 def moving_average_fare(spark: SparkSession, root: str, n: int = 3) -> DataFrame:

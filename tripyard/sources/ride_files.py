@@ -22,17 +22,22 @@ CORRUPT_COLUMN = "_corrupt_record"
 
 CSV_READ_OPTIONS = {
     "header": "true",
+    # A quote inside a quoted field is doubled, as databases write it.
+    "escape": '"',
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_COLUMN,
     "timestampNTZFormat": TIMESTAMP_FORMAT,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
-    "multiLine": "false",
+    # A quoted name may hold a line feed. Each file is then read by one task,
+    # which a day's file allows; many files are read at once.
+    "multiLine": "true",
 }
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
+    "escape": '"',
     "timestampNTZFormat": WRITE_TIMESTAMP_FORMAT,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
