@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm.words import Words, slices, words_of
@@ -233,18 +233,22 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found
 
 
+def _is_clean(texts: str, index: BenchmarkIndex) -> Column:
+    @F.arrow_udf("boolean")
+    def check(texts: pa.Array) -> pa.Array:
+        clean = np.ones(len(texts), dtype=bool)
+        clean[[row for row, _, _ in index.find(texts)]] = False
+        return pa.array(clean)
+
+    return check(texts)
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` (text and any more columns) without the rows that hold an
-    item of ``benchmark``."""
+    item of ``benchmark``. Null and empty texts stay, repeated rows stay or go
+    together, and columns are unchanged."""
     for index in _indexes(docs, benchmark):
-
-        def keep(batches: Iterator[pa.RecordBatch], index: BenchmarkIndex = index) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                clean = np.ones(len(batch), dtype=bool)
-                clean[[row for row, _, _ in index.find(batch.column(batch.schema.get_field_index("text")))]] = False
-                yield batch.filter(pa.array(clean))
-
-        docs = docs.mapInArrow(keep, docs.schema)
+        docs = docs.where(_is_clean("text", index))
     return docs
 
 

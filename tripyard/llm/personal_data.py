@@ -144,13 +144,11 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by its kind; all other
     columns and rows stay. Null texts stay null."""
 
-    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            place = batch.schema.get_field_index("text")
-            texts = (text.as_py() for text in batch.column(place))
-            yield batch.set_column(place, "text", pa.array([mask_spans(text, spans_in(text)) for text in texts], pa.string()))
+    @F.arrow_udf("string")
+    def mask(texts: pa.Array) -> pa.Array:
+        return pa.array([mask_spans(text.as_py(), spans_in(text.as_py())) for text in texts], pa.string())
 
-    return docs.mapInArrow(mask, docs.schema)
+    return docs.withColumn("text", mask("text"))
 
 
 def joined_spans(spans: Column | str) -> Column:

@@ -6,19 +6,16 @@ Failures are then counted per host (``source``), and each host's failure
 rate is shrunk towards the overall rate by a beta prior fitted to all
 hosts, so a host with few documents is not trusted by chance. Minor faults
 (many symbols or many repeated lines) are tolerated only on trusted hosts,
-those that fail far less often than all hosts together; elsewhere they drop
+those that clearly fail less often than all hosts together; elsewhere they drop
 the document as well.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tripyard.llm.words import SEPARATORS, Words, mix, sequence_hashes, slices, span_hashes, words_of
 from tripyard.operators.storage import write_and_read
@@ -29,10 +26,8 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MAX_SYMBOL_PERCENT = 10
 MAX_DUPLICATE_LINES = 5
-# A host is trusted if its failure rate is at most this share of the overall rate.
-TRUSTED_SHARE = 0.5
-# Verdicts of up to this many hosts are sent to every task; more are joined by a shuffle.
-BROADCAST_HOSTS = 100_000
+# A host is trusted if its shrunk failure rate is at most this share of the overall rate.
+TRUSTED_SHARE = 0.9
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -71,56 +66,65 @@ def _repeated_words(words: Words) -> np.ndarray:
     return np.bincount(rows[inside], minlength=len(words.first) - 1)
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """``docs`` with the columns of ``MEASURES`` and the rule outcomes
-    ``base_failed`` and ``minor_fault`` added. Null texts count as empty.
-    Columns of ``docs`` that bear one of these names are replaced."""
-    own = docs.drop(*MEASURES, "base_failed", "minor_fault")
-    place = own.columns.index("text")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for begin, end in slices(batch.column(place)):
-                part = batch.slice(begin, end - begin)
-                words = words_of(part.column(place))
-                characters = ~SEPARATORS[words.data] & ((words.data & 0xC0) != 0x80)
-                found = (words.counts(), _per_text(characters, words.offsets), _per_text(_SYMBOLS[words.data], words.offsets), _duplicate_lines(words), _repeated_words(words))
-                yield pa.record_batch([*part.columns, *(pa.array(x, pa.int64()) for x in found)], names=[*part.schema.names, *MEASURES])
-
-    schema = StructType([*own.schema.fields, *(StructField(name, LongType()) for name in MEASURES)])
-    words = F.col("n_words")
-    return own.mapInArrow(count, schema).withColumns(
-        {
-            "base_failed": (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words),
-            "minor_fault": (100 * F.col("n_symbols") > MAX_SYMBOL_PERCENT * words) | (F.col("n_dup_lines") > MAX_DUPLICATE_LINES),
-        }
+def measured(texts: Column | str = "text") -> Column:
+    """The measures of ``MEASURES`` for each text and the rule outcomes
+    ``base_failed`` and ``minor_fault``, as one struct. Null texts count as
+    empty. Only the texts are sent to Python."""
+
+    @F.arrow_udf(", ".join(f"{name} long" for name in MEASURES))
+    def count(texts: pa.Array) -> pa.Array:
+        found = []
+        for begin, end in slices(texts):
+            words = words_of(texts.slice(begin, end - begin))
+            characters = ~SEPARATORS[words.data] & ((words.data & 0xC0) != 0x80)
+            found.append((words.counts(), _per_text(characters, words.offsets), _per_text(_SYMBOLS[words.data], words.offsets), _duplicate_lines(words), _repeated_words(words)))
+        columns = [np.concatenate(parts) for parts in zip(*found, strict=True)] or [np.zeros(0, np.int64)] * len(MEASURES)
+        return pa.StructArray.from_arrays([pa.array(column, pa.int64()) for column in columns], names=MEASURES)
+
+    counts = count(texts)
+    words = counts["n_words"]
+    return counts.withField("base_failed", (words < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * words)).withField(
+        "minor_fault", (100 * counts["n_symbols"] > MAX_SYMBOL_PERCENT * words) | (counts["n_dup_lines"] > MAX_DUPLICATE_LINES)
     )
 
 
-def host_rates(measured: DataFrame) -> DataFrame:
-    """Documents, failures and shrunk failure rate of every host, and whether
-    it is ``trusted``. The beta prior has the overall rate as its mean and the
-    variance of the hosts' own rates; if they do not vary, it weighs as much
-    as one document."""
-    hosts = measured.groupBy("source").agg(F.count("*").alias("n"), F.count_if(F.col("base_failed") | F.col("minor_fault")).alias("failed"))
-    hosts = write_and_read(hosts, fresh_folder(measured.sparkSession, "host-rates"))
-    n, failed, variance = hosts.agg(F.sum("n"), F.sum("failed"), F.var_pop(F.col("failed") / F.col("n"))).first()
+def host_rates(documents: DataFrame) -> DataFrame:
+    """Documents, failures and shrunk failure rate of every host of
+    ``documents`` (host, failed), and whether it is ``trusted``. The beta prior
+    has the overall rate as its mean and the variance of the hosts' own rates;
+    if they do not vary, it weighs as much as one document."""
+    hosts = documents.groupBy("host").agg(F.count("*").alias("n"), F.count_if("failed").alias("n_failed"))
+    hosts = write_and_read(hosts, fresh_folder(documents.sparkSession, "host-rates"))
+    n, failed, variance = hosts.agg(F.sum("n"), F.sum("n_failed"), F.var_pop(F.col("n_failed") / F.col("n"))).first()
     mean = failed / n if n else 0.0
     weight = max(1.0, mean * (1 - mean) / variance - 1) if variance else 1.0
-    return hosts.withColumn("rate", (F.col("failed") + mean * weight) / (F.col("n") + weight)).withColumn("trusted", F.col("rate") <= TRUSTED_SHARE * mean)
+    return hosts.withColumn("rate", (F.col("n_failed") + mean * weight) / (F.col("n") + weight)).withColumn("trusted", F.col("rate") <= TRUSTED_SHARE * mean)
+
+
+def _with_verdicts(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` as the struct ``doc``, with ``found``, the struct
+    of its measures, and ``kept``. No column of ``docs`` can clash with these."""
+    rows = docs.select(F.struct("*").alias("doc"), measured().alias("found"))
+    hosts = host_rates(docs.select(F.col("source").alias("host"), measured().alias("found")).select("host", (F.col("found.base_failed") | F.col("found.minor_fault")).alias("failed")))
+    trusted = hosts.where("trusted").select("host", "trusted")
+    joined = rows.join(trusted, F.col("doc.source").eqNullSafe(F.col("host")), "left")
+    return joined.withColumn("kept", ~(F.col("found.base_failed") | (F.col("found.minor_fault") & F.col("trusted").isNull())))
 
 
 def judge(docs: DataFrame) -> DataFrame:
     """``docs`` (text, source and any more columns) with its measures,
-    ``base_failed`` and the verdict ``kept``. Documents without a source are
-    judged as one host; a column named ``kept`` is replaced."""
-    measured = measure(docs.drop("kept"))
-    trusted = host_rates(measured).where("trusted").select(F.col("source").alias("trusted_host"), F.lit(True).alias("tolerant"))
-    if trusted.count() <= BROADCAST_HOSTS:
-        trusted = F.broadcast(trusted)
-    joined = measured.join(trusted, F.col("source").eqNullSafe(F.col("trusted_host")), "left")
-    faulty = F.col("tolerant").isNull() & F.col("minor_fault")
-    return joined.withColumn("kept", ~(F.col("base_failed") | faulty)).drop("trusted_host", "tolerant", "minor_fault")
+    ``base_failed`` and the verdict ``kept``; columns that bear one of these
+    names are replaced. Null texts count as empty, documents without a source
+    are judged as one host, repeated rows count as often as they occur, and an
+    empty table gives no rows."""
+    added = [*MEASURES, "base_failed"]
+    own = [name for name in docs.columns if name not in (*added, "kept")]
+    return _with_verdicts(docs).select(*(F.col("doc")[name].alias(name) for name in own), *(F.col("found")[name].alias(name) for name in added), "kept")
+
+
+def accepted(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, with all columns unchanged."""
+    return _with_verdicts(docs).where("kept").select("doc.*")
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
