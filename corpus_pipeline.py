@@ -16,15 +16,16 @@ from tripyard.llm.encoders import tokenizer_path
 from tripyard.llm.near_duplicates import Similarity, duplicate_groups
 from tripyard.llm.packing import pack_documents
 from tripyard.llm.personal_data import mask_personal_data
-from tripyard.llm.quality_rules import judge
+from tripyard.llm.quality_rules import accepted
 from tripyard.operators.storage import write_and_read
 from tripyard.session import fresh_folder
 from tripyard.sources.tables import read_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return judge(docs).where("kept").select(*docs.columns)
+    """Documents that pass the quality rules. Null and empty texts are too
+    short to pass; repeated rows stay or go together."""
+    return accepted(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,17 +33,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     smallest doc_id: five-word shingles, similarity of at least 0.8. Rows are
     numbered and judged one by one, as a doc_id may come twice, with the same
     text or another. Rows without a doc_id stay."""
-    rows = write_and_read(docs.withColumn("row_id", F.monotonically_increasing_id()), fresh_folder(spark, "numbered"))
-    named = rows.where("doc_id is not null")
-    groups = duplicate_groups(named.select(F.col("row_id").alias("doc_id"), "text"), Similarity(words=5, percent=80))
-    members = named.select("row_id", "doc_id").join(groups.select(F.col("doc_id").alias("row_id"), "component_id"), "row_id")
+    # Whole rows are kept as one struct, so that no column can clash with the number.
+    rows = write_and_read(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row_id")), fresh_folder(spark, "numbered"))
+    named = rows.where("doc.doc_id is not null")
+    groups = duplicate_groups(named.select(F.col("row_id").alias("doc_id"), "doc.text"), Similarity(words=5, percent=80))
+    members = named.select("row_id", "doc.doc_id").join(groups.select(F.col("doc_id").alias("row_id"), "component_id"), "row_id")
     first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_id")).alias("first")).select("first.row_id")
-    stay = first.unionByName(rows.where("doc_id is null").select("row_id"))
-    return rows.join(stay.hint("shuffle_hash"), "row_id", "left_semi").select(*docs.columns)
+    stay = first.unionByName(rows.where("doc.doc_id is null").select("row_id"))
+    return rows.join(stay.hint("shuffle_hash"), "row_id", "left_semi").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no item of the stored benchmark."""
+    """Documents that hold no item of the stored benchmark. Null and empty
+    texts hold none; repeated rows stay or go together."""
     return drop_contaminated(docs, read_table(spark, folder, "benchmark"))
 
 
@@ -53,7 +56,8 @@ def mask_people(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Places of all documents in training sequences of 2048 tokens."""
+    """Places of all documents in training sequences of 2048 tokens. Null and
+    empty texts are an end mark alone; repeated rows are packed each time."""
     return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"))
 
 
