@@ -67,9 +67,8 @@ def _repeated_words(words: Words) -> np.ndarray:
 
 
 def measured(texts: Column | str = "text") -> Column:
-    """The measures of ``MEASURES`` for each text and the rule outcomes
-    ``base_failed`` and ``minor_fault``, as one struct. Null texts count as
-    empty. Only the texts are sent to Python."""
+    """The measures of ``MEASURES`` for each text as one struct. Null texts
+    count as empty. Only the texts are sent to Python."""
 
     @F.arrow_udf(", ".join(f"{name} long" for name in MEASURES))
     def count(texts: pa.Array) -> pa.Array:
@@ -81,11 +80,16 @@ def measured(texts: Column | str = "text") -> Column:
         columns = [np.concatenate(parts) for parts in zip(*found, strict=True)] or [np.zeros(0, np.int64)] * len(MEASURES)
         return pa.StructArray.from_arrays([pa.array(column, pa.int64()) for column in columns], names=MEASURES)
 
-    counts = count(texts)
-    words = counts["n_words"]
-    return counts.withField("base_failed", (words < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * words)).withField(
-        "minor_fault", (100 * counts["n_symbols"] > MAX_SYMBOL_PERCENT * words) | (counts["n_dup_lines"] > MAX_DUPLICATE_LINES)
-    )
+    # Spark may repeat a deterministic function for every use of its result.
+    return count.asNondeterministic()(texts)
+
+
+def _outcomes(rows: DataFrame) -> DataFrame:
+    """``rows`` with the rule outcomes of their measures ``found``."""
+    words = F.col("found.n_words")
+    failed = (words < MIN_WORDS) | (100 * F.col("found.n_repeat_words") > MAX_REPEAT_PERCENT * words)
+    faulty = (100 * F.col("found.n_symbols") > MAX_SYMBOL_PERCENT * words) | (F.col("found.n_dup_lines") > MAX_DUPLICATE_LINES)
+    return rows.select("*", failed.alias("base_failed"), faulty.alias("minor_fault"))
 
 
 def host_rates(documents: DataFrame) -> DataFrame:
@@ -103,12 +107,14 @@ def host_rates(documents: DataFrame) -> DataFrame:
 
 def _with_verdicts(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` as the struct ``doc``, with ``found``, the struct
-    of its measures, and ``kept``. No column of ``docs`` can clash with these."""
-    rows = docs.select(F.struct("*").alias("doc"), measured().alias("found"))
-    hosts = host_rates(docs.select(F.col("source").alias("host"), measured().alias("found")).select("host", (F.col("found.base_failed") | F.col("found.minor_fault")).alias("failed")))
+    of its measures, ``base_failed`` and ``kept``. No column of ``docs`` can
+    clash with these."""
+    rows = _outcomes(docs.select(F.struct("*").alias("doc"), measured().alias("found")))
+    measures = _outcomes(docs.select(F.col("source").alias("host"), measured().alias("found")))
+    hosts = host_rates(measures.select("host", (F.col("base_failed") | F.col("minor_fault")).alias("failed")))
     trusted = hosts.where("trusted").select("host", "trusted")
     joined = rows.join(trusted, F.col("doc.source").eqNullSafe(F.col("host")), "left")
-    return joined.withColumn("kept", ~(F.col("found.base_failed") | (F.col("found.minor_fault") & F.col("trusted").isNull())))
+    return joined.withColumn("kept", ~(F.col("base_failed") | (F.col("minor_fault") & F.col("trusted").isNull())))
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -117,9 +123,8 @@ def judge(docs: DataFrame) -> DataFrame:
     names are replaced. Null texts count as empty, documents without a source
     are judged as one host, repeated rows count as often as they occur, and an
     empty table gives no rows."""
-    added = [*MEASURES, "base_failed"]
-    own = [name for name in docs.columns if name not in (*added, "kept")]
-    return _with_verdicts(docs).select(*(F.col("doc")[name].alias(name) for name in own), *(F.col("found")[name].alias(name) for name in added), "kept")
+    own = [name for name in docs.columns if name not in (*MEASURES, "base_failed", "kept")]
+    return _with_verdicts(docs).select(*(F.col("doc")[name].alias(name) for name in own), "found.*", "base_failed", "kept")
 
 
 def accepted(docs: DataFrame) -> DataFrame:

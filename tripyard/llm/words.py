@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 # Text handled at a time; bounds memory and keeps the arrays in cache.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 HASH_BLOCK = 1 << 18
 
 SEPARATORS = np.zeros(256, dtype=bool)
