@@ -101,7 +101,7 @@ def _language_keys(langs: pa.Array) -> np.ndarray:
 
 def count_phrases(docs: DataFrame, length: int, shorter: Bitmap | None = None) -> DataFrame:
     """Occurrences of every phrase of ``length`` words in ``docs`` (lang,
-    text): lang, phrase, key and a. With ``shorter``, phrases that begin or
+    text): lang, phrase and a. With ``shorter``, phrases that begin or
     end with a phrase outside of it are left out."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,13 +118,26 @@ def count_phrases(docs: DataFrame, length: int, shorter: Bitmap | None = None) -
                     known = shorter.find(mix(sequence_hashes(words.hashes, length - 1) + own))
                     whole &= known[:last] & known[1 : last + 1]
                 at = np.flatnonzero(whole)
-                keys, first, times = np.unique(mix(sequence_hashes(words.hashes, length)[at] + own[at]), return_index=True, return_counts=True)
+                _, first, times = np.unique(mix(sequence_hashes(words.hashes, length)[at] + own[at]), return_index=True, return_counts=True)
                 at = at[first]
                 for part, phrases in _spelled(words, at, length):
-                    yield pa.record_batch([langs.take(pa.array(rows[at[part]])), phrases, pa.array(keys[part].view(np.int64)), pa.array(times[part], pa.int64())], names=["lang", "phrase", "key", "a"])
+                    yield pa.record_batch([langs.take(pa.array(rows[at[part]])), phrases, pa.array(times[part], pa.int64())], names=["lang", "phrase", "a"])
 
-    found = docs.select("lang", "text").mapInArrow(count, "lang string, phrase string, key long, a long")
-    return found.groupBy("lang", "phrase", "key").agg(F.sum("a").alias("a"))
+    found = docs.select("lang", "text").mapInArrow(count, "lang string, phrase string, a long")
+    return found.groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
+
+
+def phrase_keys(phrases: DataFrame, length: int) -> DataFrame:
+    """The key by which ``count_phrases`` looks for each of ``phrases`` (lang,
+    phrase). Made for frequent phrases only, it need not be shuffled for all."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = words_of(batch.column(1), lower=True, separators=GAPS)
+            keys = mix(sequence_hashes(words.hashes, length)[words.first[:-1]] + mix(_language_keys(batch.column(0)))) if len(batch) else np.zeros(0, np.uint64)
+            yield pa.record_batch([pa.array(keys.view(np.int64))], names=["key"])
+
+    return phrases.select("lang", "phrase").mapInArrow(hashed, "key long")
 
 
 def count_streams(docs: DataFrame, longest: int, least: int) -> list[DataFrame]:
@@ -133,8 +146,8 @@ def count_streams(docs: DataFrame, longest: int, least: int) -> list[DataFrame]:
     folder = fresh_folder(docs.sparkSession, "phrase-counts")
     streams = [write_and_read(count_phrases(docs, 1), f"{folder}/1")]
     for length in range(2, longest + 1):
-        frequent = streams[-1].where(F.col("a") >= least).select("key")
-        counted = count_phrases(docs, length, Bitmap(frequent, frequent.count()))
+        frequent = streams[-1].where(F.col("a") >= least)
+        counted = count_phrases(docs, length, Bitmap(phrase_keys(frequent, length - 1), frequent.count()))
         streams.append(write_and_read(counted.where(F.col("a") >= least), f"{folder}/{length}"))
     return streams
 
