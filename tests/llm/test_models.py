@@ -58,3 +58,45 @@ def test_copied_and_reworded_items_are_found(spark):
     assert found == {(5, 7), (6, 3)}
     assert decontamination.drop_contaminated(docs, benchmark).count() == len(rows) - 2
     assert decontamination.find_benchmark_items(docs, benchmark.limit(0)).count() == 0
+
+
+def test_large_benchmark_is_found_as_by_reading_every_passage(spark):
+    items = [(i, sentence(RNG.randint(12, 50))) for i in range(3000)]
+    rows, copied = [], set()
+    for doc in range(200):
+        item, text = items[doc * 15]
+        words = text.split()
+        for place in range(0, len(words) - 5, 4 if doc % 2 else len(words)):
+            words[place] = "other"
+        if doc % 2 == 0:
+            words = text.split()
+            copied.add((doc, item))
+        rows.append((doc, f"{sentence(RNG.randint(0, 90))} {' '.join(words)} {sentence(40)}"))
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_benchmark_items(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()}
+
+    def common(a, b):
+        line = [0] * (len(b) + 1)
+        for x in a:
+            before = 0
+            for j, y in enumerate(b):
+                before, line[j + 1] = line[j + 1], before + 1 if x == y else max(line[j + 1], line[j])
+        return line[-1]
+
+    # An item that shares few words with a text cannot share a long subsequence with it.
+    expected = set()
+    for doc, text in rows:
+        words = text.split()
+        for item, question in items:
+            asked = question.split()
+            if len(set(asked) & set(words)) >= 0.5 * len(set(asked)) and common(asked, words) >= 0.7 * len(asked):
+                expected.add((doc, item))
+    assert copied <= found and copied <= expected
+    assert len(expected) > 190 and len(expected & found) >= 0.95 * len(expected)
+
+
+def test_short_items_count_only_as_whole_texts(spark):
+    docs = spark.createDataFrame([(1, "then he said so"), (2, " He "), (3, "he said"), (4, None), (5, "")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "he"), (2, "He said"), (3, "")], "item_id long, text string")
+    found = decontamination.find_benchmark_items(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.share) for r in found} == {(2, 1, 1.0), (3, 2, 1.0)}
+    assert {r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()} == {1, 4, 5}

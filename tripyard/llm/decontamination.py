@@ -5,11 +5,16 @@
    that few items share), hashed to ``FEATURES`` places. One pass over all documents counts passages per
    feature and multiplies the passage matrix with a random one, from which
    the basis of a randomised singular value decomposition follows.
-2. Items and passages are compared by cosine in that latent space.
+2. Items and passages are compared by cosine in that latent space. Runs of
+   ``SEED_WORDS`` words that a text shares with an item point to it too, so
+   that no item copied word for word is missed, whatever its cosine.
 3. Candidates are read word by word: the longest common subsequence must
    hold most of the item, or half of it together with the item's last
    words, where its answer stands.
 
+Items of fewer than ``SHORT_WORDS`` words occur in ordinary prose by chance.
+They count only in texts that hold the same words and nothing else.
+
 The benchmark is handled ``ITEM_BLOCK`` items at a time, which bounds what
 every task is sent, whatever the benchmark's size.
 """
@@ -26,7 +31,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm.words import Words, slices, words_of
+from tripyard.llm.words import Words, sequence_hashes, slices, words_of
 from tripyard.sources.tables import read_table
 
 STEP = 16
@@ -36,6 +41,8 @@ MIN_COSINE = 0.45
 COPIED_SHARE = 0.7
 REWORDED_SHARE = 0.5
 ANSWER_WORDS = 5
+SEED_WORDS = 4
+SHORT_WORDS = 8
 COMMON_SHARE = 0.01
 MIN_TELLING = 4
 ITEM_BLOCK = 5000
@@ -58,21 +65,54 @@ def telling_words(items: list[np.ndarray]) -> np.ndarray:
     return np.unique(np.concatenate([telling, *plain]))
 
 
-class BenchmarkWords:
-    """Word hashes to look for in texts; ``known`` is sorted."""
+class KnownHashes:
+    """Hashes of words or word runs to look for in texts; ``known`` is sorted.
+    A table over their last ``bits`` bits rules out most others at once."""
 
-    def __init__(self, known: np.ndarray):
+    def __init__(self, known: np.ndarray, bits: int = 16):
         self.known = known
-        self.maybe = np.zeros(1 << 16, dtype=bool)
-        self.maybe[(self.known & np.uint64(0xFFFF)).astype(np.int64)] = True
+        self.mask = np.uint64((1 << bits) - 1)
+        self.maybe = np.zeros(1 << bits, dtype=bool)
+        self.maybe[(self.known & self.mask).astype(np.int64)] = True
 
     def places(self, hashes: np.ndarray) -> np.ndarray:
-        """Positions of the words in ``hashes`` that the benchmark uses."""
-        at = np.flatnonzero(self.maybe[(hashes & np.uint64(0xFFFF)).astype(np.int64)])
+        """Positions in ``hashes`` that hold a known one."""
+        at = np.flatnonzero(self.maybe[(hashes & self.mask).astype(np.int64)])
         found = np.searchsorted(self.known, hashes[at])
         return at[self.known[np.minimum(found, len(self.known) - 1)] == hashes[at]]
 
 
+class Seeds:
+    """Runs of ``SEED_WORDS`` words that at most three items share, and the
+    rarest runs of every item, so that each item has one."""
+
+    def __init__(self, items: list[np.ndarray]):
+        sizes = np.array([len(item) - SEED_WORDS + 1 for item in items])
+        first = np.cumsum(sizes) - sizes
+        hashes = np.concatenate([sequence_hashes(item, SEED_WORDS)[:size] for item, size in zip(items, sizes, strict=True)])
+        _, same, times = np.unique(hashes, return_inverse=True, return_counts=True)
+        times = times[same]
+        kept = np.flatnonzero(times <= np.maximum(3, np.repeat(np.minimum.reduceat(times, first), sizes)))
+        kept = kept[np.argsort(hashes[kept], kind="stable")]
+        self.hashes, self.items = hashes[kept], np.repeat(np.arange(len(items)), sizes)[kept]
+        self.places = kept - first[self.items]
+        self.known = KnownHashes(np.unique(self.hashes), bits=20)
+
+    def find(self, words: Words) -> set[tuple[int, int, int]]:
+        """Text number, item and the step of ``STEP`` words where the item
+        would begin, for every run shared."""
+        runs = sequence_hashes(words.hashes, SEED_WORDS)
+        at = self.known.places(runs)
+        row = np.searchsorted(words.first, at, side="right") - 1
+        inside = at + SEED_WORDS <= words.first[row + 1]
+        at, row = at[inside], row[inside]
+        low, high = np.searchsorted(self.hashes, runs[at], side="left"), np.searchsorted(self.hashes, runs[at], side="right")
+        times = high - low
+        seeds = np.arange(times.sum()) + np.repeat(low - np.cumsum(times) + times, times)
+        begins = (np.repeat(at, times) - self.places[seeds]) // STEP
+        return set(zip(np.repeat(row, times).tolist(), self.items[seeds].tolist(), begins.tolist(), strict=True))
+
+
 @dataclass
 class Steps:
     """Telling words of some texts, by step of ``STEP`` words: ``first[i]``
@@ -92,7 +132,7 @@ class Steps:
         return total
 
 
-def _steps(words: Words, used: BenchmarkWords) -> Steps:
+def _steps(words: Words, used: KnownHashes) -> Steps:
     at = used.places(words.hashes)
     row = np.searchsorted(words.first, at, side="right") - 1
     number = (at - words.first[row]) // STEP
@@ -102,7 +142,7 @@ def _steps(words: Words, used: BenchmarkWords) -> Steps:
     return Steps(_features(words.hashes[at]), first, row[first], number[first])
 
 
-def _latent_basis(docs: DataFrame, used: BenchmarkWords) -> np.ndarray:
+def _latent_basis(docs: DataFrame, used: KnownHashes) -> np.ndarray:
     """Latent vector of every feature. With T the passages' term counts and D
     the inverse document frequencies, the pass over the documents gives T'T R
     for a random R. From D T'T R follow the leading right singular vectors and
@@ -158,8 +198,13 @@ class BenchmarkIndex:
 
     def __init__(self, docs: DataFrame, item_ids: list[int], texts: list[str]):
         words = words_of(pa.array(texts, pa.string()), lower=True)
-        self.ids = item_ids
-        items = [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
+        found = [(item_id, words.hashes[a:b]) for item_id, a, b in zip(item_ids, words.first[:-1], words.first[1:], strict=True)]
+        self.short: dict[bytes, list[int]] = {}
+        for item_id, item in found:
+            if len(item) < SHORT_WORDS:
+                self.short.setdefault(item.tobytes(), []).append(item_id)
+        self.ids = [item_id for item_id, item in found if len(item) >= SHORT_WORDS]
+        items = [item for _, item in found if len(item) >= SHORT_WORDS]
         self.words = [item.tolist() for item in items]
         self.bits: list[dict[int, int]] = []
         for item in self.words:
@@ -167,7 +212,10 @@ class BenchmarkIndex:
             for place, word in enumerate(item):
                 bits[word] = bits.get(word, 0) | 1 << place
             self.bits.append(bits)
-        self.used = BenchmarkWords(telling_words(items))
+        if not items:
+            return
+        self.seeds = Seeds(items)
+        self.used = KnownHashes(telling_words(items))
         self.vectors = _latent_basis(docs, self.used)
         latent = np.array([self.vectors[_features(item[self.used.places(item)])].sum(axis=0) for item in items])
         self.latent = latent / (np.linalg.norm(latent, axis=1, keepdims=True) + 1e-9)
@@ -182,23 +230,34 @@ class BenchmarkIndex:
         answered = share >= REWORDED_SHARE and any(words[i : i + len(answer)] == answer for i in range(len(words) - len(answer) + 1))
         return share if answered else 0.0
 
+    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
+        """Text number, item and a word near the item's middle."""
+        for row, item, begin in self.seeds.find(words):
+            yield row, item, begin * STEP + (STEP + len(self.words[item])) // 2
+        steps = _steps(words, self.used)
+        if len(steps.first):
+            passages = steps.passages(self.vectors)
+            close = passages @ self.latent.T >= MIN_COSINE * np.linalg.norm(passages, axis=1, keepdims=True)
+            passage, item = np.nonzero(close)
+            middle = words.first[steps.row[passage]] + (steps.number[passage] + 1) * STEP
+            yield from zip(steps.row[passage].tolist(), item.tolist(), middle.tolist(), strict=True)
+
     def find(self, texts: pa.Array) -> list[tuple[int, int, float]]:
         """Text number, item id and share for every item that a text holds."""
         found: dict[tuple[int, int], float] = {}
         for begin, end in slices(texts, SLICE_BYTES):
             words = words_of(texts.slice(begin, end - begin), lower=True)
-            steps = _steps(words, self.used)
-            if not len(steps.first):
-                continue
-            passages = steps.passages(self.vectors)
-            close = passages @ self.latent.T >= MIN_COSINE * np.linalg.norm(passages, axis=1, keepdims=True)
-            for passage, item in zip(*np.nonzero(close), strict=True):
-                row, length = steps.row[passage], len(self.words[item])
-                middle = words.first[row] + (steps.number[passage] + 1) * STEP
+            if self.short:
+                for row in np.flatnonzero(words.counts() < SHORT_WORDS).tolist():
+                    for item_id in self.short.get(words.hashes[words.first[row] : words.first[row + 1]].tobytes(), ()):
+                        found[begin + row, item_id] = 1.0
+            for row, item, middle in self._candidates(words) if self.ids else ():
+                key, length = (begin + row, self.ids[item]), len(self.words[item])
+                if found.get(key) == 1:
+                    continue
                 low, high = max(words.first[row], middle - STEP - length), min(words.first[row + 1], middle + STEP + length)
                 share = self._share(item, words.hashes[low:high].tolist())
                 if share:
-                    key = (begin + int(row), self.ids[item])
                     found[key] = max(share, found.get(key, 0.0))
         return sorted((row, item, share) for (row, item), share in found.items())
 
