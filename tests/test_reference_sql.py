@@ -3,7 +3,7 @@
 import pytest
 
 from tests.oracle import assert_same, duck
-from tripyard.plans import changes, movies, normalize, quality, ride_reports, ride_rules, ride_versions, trip_audits, trip_reports, trip_windows, views, warehouse
+from tripyard.plans import changes, movies, normalize, quality, ride_reports, ride_rules, ride_versions, trip_audits, trip_reports, trip_timeline, trip_windows, views, warehouse
 
 CASES = {
     "ride_rule_violations": (ride_reports.ride_rule_violations, ride_rules.RULE_VIOLATIONS_SQL),
@@ -90,6 +90,8 @@ CASES = {
     "promo_limit_audit": (trip_audits.promo_limit_audit, trip_audits.PROMO_LIMIT_AUDIT_SQL),
     "trip_compliance_audit": (trip_audits.trip_compliance_audit, trip_audits.TRIP_COMPLIANCE_AUDIT_SQL),
     "passenger_cohort_retention": (trip_audits.passenger_cohort_retention, trip_audits.PASSENGER_COHORT_RETENTION_SQL),
+    "driver_shifts": (trip_timeline.driver_shifts, trip_timeline.DRIVER_SHIFTS_SQL),
+    "trip_overlap_audit": (trip_timeline.trip_overlap_audit, trip_timeline.TRIP_OVERLAP_AUDIT_SQL),
     "rides_change_column_types": (ride_versions.rides_change_column_types, ride_versions.RIDES_CHANGE_COLUMN_TYPES_SQL),
     "payment_method_repair": (ride_versions.payment_method_repair, ride_versions.PAYMENT_METHOD_REPAIR_SQL),
     "trip_view_registry": (views.trip_view_registry, views.TRIP_VIEW_REGISTRY_SQL),
