@@ -9,6 +9,7 @@ words and sequences have equal hashes in every process.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -89,14 +90,25 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark keeps Python workers for
+    later tasks, and each would go on holding the most it ever used."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges of at most ``size`` bytes, or of one longer text."""
+    """Row ranges of at most ``size`` bytes, or of one longer text. Memory that
+    they took is released after the last."""
     _, offsets = text_buffer(texts)
     row = 0
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1)
         yield row, min(end, len(texts))
         row = end
+    release_memory()
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
