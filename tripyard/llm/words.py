@@ -101,14 +101,15 @@ def release_memory() -> None:
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of at most ``size`` bytes, or of one longer text. Memory that
-    they took is released after the last."""
+    they took is released after the last, unless all of them fit in one."""
     _, offsets = text_buffer(texts)
     row = 0
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1)
         yield row, min(end, len(texts))
         row = end
-    release_memory()
+    if offsets[-1] > size:
+        release_memory()
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
