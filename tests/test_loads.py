@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tripyard.operators import storage
 from tripyard.operators.storage import latest_version
 from tripyard.plans import movies, normalize, ride_loads, warehouse
 from tripyard.plans.ride_rules import loaded_rides, split_rides
@@ -81,6 +82,44 @@ def test_stream_resumes_and_never_duplicates(spark, sf0001, files, scratch):
     assert str(audit[files[0][0]].batch_date) == f"{files[0][0][6:10]}-{files[0][0][10:12]}-{files[0][0][12:14]}"
 
 
+def shuffled_rows(df):
+    """Compute ``df`` and count the rows that its shuffles wrote."""
+    df.collect()
+    rows, nodes = 0, [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        written = node.metrics().get("shuffleRecordsWritten")
+        rows += written.get().value() if written.isDefined() else 0
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return rows
+
+
+def test_stream_moves_only_repeated_rides_between_tasks(spark, sf0001, files, scratch, monkeypatch):
+    paths = IngestPaths(f"{scratch}/landing", f"{scratch}/rides", f"{scratch}/audit", f"{scratch}/quarantine", f"{scratch}/ckpt")
+    moved, write_table = [], storage.write_table
+
+    def counting_write(df, path, *args, **kwargs):
+        if "passenger_name" in df.columns:
+            moved.append(shuffled_rows(df))
+        write_table(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(storage, "write_table", counting_write)
+    half = len(files) // 2
+    for part in (files[:half], files[half:]):
+        deliver(part, paths.landing)
+        ingest_new_files(spark, paths)
+    rides = read_table(spark, sf0001, "rides")
+    valid, rejected = split_rides(rides)
+    repeated = valid.groupBy("ride_id").count().where("count > 1").agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    assert len(moved) == 6
+    assert sum(moved) <= repeated + rejected.count() < rides.count() // 10
+    assert as_set(spark.read.parquet(paths.target)) == as_set(loaded_rides(rides))
+
+
 def test_whole_file_loads_reject_files_with_bad_rows(spark, sf0001, files, scratch):
     landing = os.path.join(scratch, "landing")
     deliver(files[:3], landing)

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripyard.operators.keys import first_per_key
 from tripyard.operators.rules import broken_rules
 from tripyard.operators.storage import append_table, path_exists, staging_folder, write_and_read, write_version
-from tripyard.plans.ride_rules import LOADED_RIDES_CTE, RIDE_VALID_SQL, file_rules, split_rides
+from tripyard.plans.ride_rules import LOADED_RIDES_CTE, RIDE_VALID_SQL, file_rules, first_rides, split_rides
 from tripyard.schemas import RIDE_COLUMNS, RIDE_SCHEMA
 from tripyard.sources.ride_files import list_ride_files, read_ride_files
 
@@ -36,16 +35,20 @@ def read_blocked_rides(spark: SparkSession, path: str) -> DataFrame:
 
 def append_new_rides(spark: SparkSession, rides: DataFrame, target: str) -> None:
     """Append rides whose ride_id the target does not hold yet. Only the
-    target partitions whose blocks these rides touch are read."""
+    target partitions whose blocks these rides touch are read.
+
+    The ids held already are written first: they are few, so Spark can
+    broadcast them and the new rows need no shuffle."""
     new_rows = rides.select(*RIDE_COLUMNS).withColumn("ride_block", ride_block())
-    if path_exists(spark, target):
-        # A table has a few thousand blocks at most, so their numbers fit a filter.
-        blocks = [row.ride_block for row in new_rows.select("ride_block").distinct().collect()]
-        stored = spark.read.schema(TARGET_SCHEMA).parquet(target).where(F.col("ride_block").isin(blocks))
-        keys = new_rows.select("ride_block", "ride_id")
-        held = stored.select("ride_block", "ride_id").join(keys, ["ride_block", "ride_id"], "left_semi")
-        new_rows = new_rows.join(held, ["ride_block", "ride_id"], "left_anti")
-    append_table(new_rows, target, partition_by=["ride_block"])
+    if not path_exists(spark, target):
+        append_table(new_rows, target, partition_by=["ride_block"])
+        return
+    # A table has a few thousand blocks at most, so their numbers fit a filter.
+    blocks = [row.ride_block for row in new_rows.select("ride_block").distinct().collect()]
+    stored = spark.read.schema(TARGET_SCHEMA).parquet(target).where(F.col("ride_block").isin(blocks))
+    with staging_folder(spark, target) as staging:
+        held = write_and_read(stored.select("ride_id").join(new_rows.select("ride_id"), "ride_id", "left_semi"), staging)
+        append_table(new_rows.join(held, "ride_id", "left_anti"), target, partition_by=["ride_block"])
 
 
 def batch_date(filename_col) -> F.Column:
@@ -67,11 +70,9 @@ def truncate_reload(spark: SparkSession, folder: str, target: str, quarantine: s
     which can keep appending to the newest version's folder."""
     with staging_folder(spark, quarantine) as staging:
         # The files are parsed once; both tables are made from the parsed rows.
-        valid, rejected = split_rides(write_and_read(read_ride_files(spark, folder), staging))
+        valid, rejected = split_rides(write_and_read(read_ride_files(spark, folder), f"{staging}/rows"))
         write_version(quarantine_rows(rejected), quarantine)
-        first = first_per_key(
-            valid.select(*RIDE_COLUMNS, "source_file"), ["ride_id"], ["source_file"] + RIDE_COLUMNS[1:]
-        ).select(*RIDE_COLUMNS)
+        first = first_rides(valid, f"{staging}/repeated")
         version = write_version(first.withColumn("ride_block", ride_block()), target, partition_by=["ride_block"])
     return read_blocked_rides(spark, version)
 
@@ -113,8 +114,9 @@ def load_whole_files(spark: SparkSession, folder: str, target: str, audit: str)
     )
     accepted_files = report.where("accepted").select(F.col("filename").alias("source_file"))
     accepted_rows = flagged.join(accepted_files, "source_file", "left_semi").select(*RIDE_COLUMNS, "source_file")
-    first = first_per_key(accepted_rows, ["ride_id"], ["source_file"] + RIDE_COLUMNS[1:]).select(*RIDE_COLUMNS)
-    append_new_rides(spark, first, target)
+    with staging_folder(spark, f"{audit}_outcomes") as staging:
+        accepted_rows = write_and_read(accepted_rows, f"{staging}/rows")
+        append_new_rides(spark, first_rides(accepted_rows, f"{staging}/repeated"), target)
     audit_rows = report.where("accepted").select(
         "filename",
         batch_date(F.col("filename")).alias("batch_date"),

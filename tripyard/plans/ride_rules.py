@@ -68,21 +68,27 @@ def split_rides(rides: DataFrame):
     return split_valid(rides, file_rules(rides))
 
 
-def loaded_rides(rides: DataFrame) -> DataFrame:
-    """Valid rides, one row per ride_id, the twelve table columns.
+def first_rides(valid: DataFrame, repeated_path: str) -> DataFrame:
+    """One row per ride_id of valid rides, the twelve table columns.
 
-    Repeated ride ids are found and written first. Only their rows are then
-    compared as a whole; all others pass unshuffled, with just the columns
-    that the reader asks for, as long as Spark can broadcast the repeated ids."""
-    valid, _ = split_rides(rides)
+    Repeated ride ids are found and written to ``repeated_path`` first. Only
+    their rows are then compared as a whole; all others pass unshuffled, with
+    just the columns that the reader asks for, as long as Spark can broadcast
+    the repeated ids. ``valid`` is read several times, so it should be stored."""
     valid = valid.select(*RIDE_COLUMNS, "source_file")
     repeated = valid.groupBy("ride_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("ride_id").alias("repeated_id"))
-    repeated = write_and_read(repeated, fresh_folder(rides.sparkSession, "repeated-rides"))
+    repeated = write_and_read(repeated, repeated_path)
     held = valid["ride_id"].eqNullSafe(repeated["repeated_id"])
     first = first_per_key(valid.join(repeated, held, "left_semi"), ["ride_id"], ["source_file"] + [c for c in RIDE_COLUMNS if c != "ride_id"])
     return valid.join(repeated, held, "left_anti").select(*RIDE_COLUMNS).unionByName(first.select(*RIDE_COLUMNS))
 
 
+def loaded_rides(rides: DataFrame) -> DataFrame:
+    """Valid rides, one row per ride_id, the twelve table columns."""
+    valid, _ = split_rides(rides)
+    return first_rides(valid, fresh_folder(rides.sparkSession, "repeated-rides"))
+
+
 RULE_VIOLATIONS_SQL = """
 SELECT ride_id, source_file, rule FROM (
   SELECT ride_id, source_file, unnest(list_filter([

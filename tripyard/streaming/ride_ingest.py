@@ -32,11 +32,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripyard.operators.keys import first_per_key
 from tripyard.operators.storage import append_table, path_exists, staging_folder, write_and_read
 from tripyard.plans.ride_loads import append_new_rides, batch_date, quarantine_rows, read_blocked_rides
-from tripyard.plans.ride_rules import split_rides
-from tripyard.schemas import RIDE_COLUMNS
+from tripyard.plans.ride_rules import first_rides, split_rides
 from tripyard.sources.ride_files import RIDE_FILE_GLOB, read_ride_files
 
 
@@ -66,19 +64,18 @@ def _file_name(path_col) -> F.Column:
 
 def process_batch(spark: SparkSession, files: DataFrame, paths: IngestPaths) -> None:
     """Load the ride files listed in ``files`` (one row per file path)."""
-    listed = files.select("path").distinct().collect()
-    if not listed:
-        return
-    file_paths = sorted(r["path"] for r in listed)
-    names = spark.createDataFrame([(p.rsplit("/", 1)[-1],) for p in file_paths], "filename string")
+    listed = files.select("path", _file_name("path").alias("filename")).distinct()
     if path_exists(spark, paths.audit):
-        names = names.join(spark.read.parquet(paths.audit).select("filename"), "filename", "left_anti")
-    parsed = read_ride_files(spark, file_paths).join(
-        names.select(F.col("filename").alias("source_file")), "source_file", "left_semi"
-    )
+        listed = listed.join(spark.read.parquet(paths.audit).select("filename"), "filename", "left_anti")
+    # Recorded files are left out by path, so their rows are not even read.
+    new_files = listed.select("path", "filename").orderBy("path").collect()
+    if not new_files:
+        return
+    names = spark.createDataFrame([(f.filename,) for f in new_files], "filename string")
+    parsed = read_ride_files(spark, [f.path for f in new_files])
     with staging_folder(spark, f"{paths.checkpoint}_batches") as staging:
         # Parse the batch's files once; every step below reads the staged rows.
-        rows = write_and_read(parsed, staging)
+        rows = write_and_read(parsed, f"{staging}/rows")
         valid, rejected = split_rides(rows)
 
         quarantined = quarantine_rows(rejected)
@@ -88,8 +85,7 @@ def process_batch(spark: SparkSession, files: DataFrame, paths: IngestPaths) ->
             )
         append_table(quarantined, paths.quarantine)
 
-        first = first_per_key(valid.select(*RIDE_COLUMNS, "source_file"), ["ride_id"], ["source_file"] + RIDE_COLUMNS[1:])
-        append_new_rides(spark, first, paths.target)
+        append_new_rides(spark, first_rides(valid, f"{staging}/repeated"), paths.target)
 
         counts = rows.groupBy(F.col("source_file").alias("filename")).agg(F.count(F.lit(1)).alias("_n"))
         audit_rows = names.join(counts, "filename", "left").select(
